@@ -11,9 +11,10 @@ from fleetscope.audit import counts, phases, steps
 from fleetscope.audit.archive import KEEP_DAYS, Archive
 from fleetscope.audit.job import AuditJob
 from fleetscope.audit.layers import Layer
-from fleetscope.audit.log import RunLog, fate_entries, rule_entries
+from fleetscope.audit.log import RunLog, fate_entries, filter_entries
 from fleetscope.audit.records import FIELDS, RECORD_KEY, RUN_CATEGORY, parse
-from fleetscope.audit.rules import STAGED_COLUMNS, RuleBook, version_suffix
+from fleetscope.audit.rules import STAGED_COLUMNS, RuleBook
+from fleetscope.audit.runs import RunSet
 from fleetscope.audit.statistics import PROFILED_FIELDS, refresh_statistics
 from fleetscope.operators.rows import once
 from fleetscope.session import checkpoint
@@ -38,7 +39,7 @@ def audit_enrich_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prune, stamp, number and archive the records of all runs, and list the archive."""
     records, runs, rules = _inputs(spark, data_dir)
     job = AuditJob(Store.scratch(spark, "audit"), rules)
-    job.prune_and_archive(records, runs)
+    job.prune_and_archive(records, RunSet.of(runs))
     return job.archive.read().select(*AUDIT_RECORD, "record_no", "enriched_text")
 
 
@@ -46,8 +47,9 @@ def audit_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all runs as far as the landing tables and list those, large objects in hex."""
     records, runs, rules = _inputs(spark, data_dir)
     job = AuditJob(Store.scratch(spark, "audit"), rules)
-    job.prune_and_archive(records, runs)
-    job.load(runs)
+    run_set = RunSet.of(runs)
+    job.prune_and_archive(records, run_set)
+    job.load(run_set)
     return job.landing.read().select(
         *RECORD_KEY,
         F.col("table_name").alias("landing_table"),
@@ -73,13 +75,14 @@ def audit_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all well-formed records, roll back the unfinished runs, and count what is left."""
     records, runs, rules = _inputs(spark, data_dir)
     landing = Layer(Store.scratch(spark, "audit"), rules, "landing")
-    landing.add(parse(steps.extracted(records, runs, rules, version_suffix()).distinct()))
+    run_set = RunSet.of(runs, phases.run_state("phases.phase").alias("state"))
+    landing.add(parse(run_set.select(steps.categorised(records, rules), "suffix").distinct()))
 
     def row_counts(name: str) -> DataFrame:
         return landing.read().groupBy(*RUN_CATEGORY).agg(F.count("*").alias(name))
 
     before = checkpoint(row_counts("rows_before"))
-    landing.roll_back(runs.where(phases.run_state("phases.phase") != phases.READY))
+    landing.roll_back(run_set.narrowed_to(run_set.rows.where(F.col("state") != phases.READY)))
     counted = before.join(row_counts("rows_left"), list(RUN_CATEGORY), "left").fillna(0)
     removed = (F.col("rows_before") - F.col("rows_left")).alias("rows_removed")
     return counted.select(*RUN_CATEGORY, "rows_before", removed, "rows_left")
@@ -94,7 +97,8 @@ def audit_archive_expiry(
     """Archive all runs as extracted, expire the old ones, and list the files that remain."""
     records, runs, rules = _inputs(spark, data_dir)
     archive = Archive(Store.scratch(spark, "audit"))
-    archive.put(steps.extracted(records, runs, rules).distinct(), runs)
+    run_set = RunSet.of(runs)
+    archive.put(run_set.select(steps.categorised(records, rules)).distinct(), run_set)
     archive.expire(as_of, days)
     return (
         archive.read()
@@ -126,10 +130,10 @@ def audit_pattern_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_filter_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log and list per run how many landed records each filter rule removes."""
     records, runs, rules = _inputs(spark, data_dir)
-    rules.validate(spark)
     log = RunLog(Store.scratch(spark, "audit"))
-    log.write(rule_entries(counts.fates(steps.extracted(records, runs, rules), rules)))
-    return log.read().select(
+    log.write(filter_entries(_fates(records, runs, rules), F.col("rows"), rules))
+    per_rule = log.read().where(F.col("step") == "rule")
+    return per_rule.select(
         *RUN_CATEGORY,
         F.col("rule_no").alias("sub_id"),
         F.col("nr_of_records").alias("removed_rows"),
@@ -139,9 +143,8 @@ def audit_filter_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of every run without loading it, and check the balance."""
     records, runs, rules = _inputs(spark, data_dir)
-    rules.validate(spark)
     log = RunLog(Store.scratch(spark, "audit"))
-    log.write(fate_entries(counts.fates(steps.extracted(records, runs, rules), rules)))
+    log.write(fate_entries(_fates(records, runs, rules)))
     log.refuse(log.unbalanced(runs, rules))
     return log.ledger(runs, rules)
 
@@ -160,3 +163,8 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, R
         read_input(spark, data_dir, "audit_runs"),
         RuleBook(read_input(spark, data_dir, "audit_categories")),
     )
+
+
+def _fates(records: DataFrame, runs: DataFrame, rules: RuleBook) -> DataFrame:
+    rules.validate(records.sparkSession)
+    return counts.fates(RunSet.of(runs).select(steps.categorised(records, rules)), rules)

@@ -6,8 +6,10 @@ WITH kept AS (
     FROM audit_records
     JOIN audit_runs USING (server_name, instance_name, audit_runtime)
     JOIN audit_categories USING (file_name)
-    WHERE list_bool_or([regexp_matches(coalesce(record_text, ''), f.pattern) FOR f IN text_filters])
-        IS NOT TRUE
+    WHERE list_bool_or([
+        regexp_matches(coalesce(record_text, ''), pattern)
+        FOR pattern IN [regexp_replace(f.pattern, '[+?(){}|$]', '\\\0', 'g') FOR f IN text_filters]
+    ]) IS NOT TRUE
 ), numbered AS (
     SELECT
         *,

@@ -13,12 +13,12 @@ WITH lines AS (
     SELECT hostname, ts, worker_role, f
     FROM placed
     WHERE worker_role = 'reader'
-        AND array_to_string(f, ' ') ~ '\d{3}( \d{1,15}\.\d\d){5}( \d{1,15}){4}'
+        AND array_to_string(f, ' ') SIMILAR TO '\d{3}( \d{1,15}\.\d\d){5}( \d{1,15}){4}'
     UNION ALL
     SELECT hostname, ts, worker_role, [f[1], f[2], f[3], NULL, f[4], f[5], f[6], f[7]]
     FROM placed
     WHERE worker_role = 'writer'
-        AND array_to_string(f, ' ') ~ '\d{3}( \d{1,15}\.\d\d){4}( \d{1,15}){2}'
+        AND array_to_string(f, ' ') SIMILAR TO '\d{3}( \d{1,15}\.\d\d){4}( \d{1,15}){2}'
 )
 SELECT
     hostname, ts, worker_role,

@@ -5,14 +5,16 @@ WITH data_lines AS (
 ), handles AS (
     SELECT hostname, ts, try_cast(f[4] AS BIGINT) AS thread, min(try_cast(f[2] AS BIGINT)) AS handle
     FROM data_lines
-    WHERE kind = 'agents' AND len(f) >= 5 AND f[2] ~ '\d{1,18}' AND f[4] ~ '\d{1,18}'
+    WHERE kind = 'agents' AND len(f) >= 5
+        AND f[2] SIMILAR TO '\d{1,18}' AND f[4] SIMILAR TO '\d{1,18}'
     GROUP BY ALL
 ), latches AS (
     SELECT
         hostname, ts, f[6] AS latchtype,
         try_cast(f[2] AS BIGINT) AS holder, nullif(try_cast(f[3] AS BIGINT), 0) AS waiter
     FROM data_lines
-    WHERE kind = 'latches' AND len(f) >= 7 AND f[2] ~ '\d{1,18}' AND f[3] ~ '\d{1,18}'
+    WHERE kind = 'latches' AND len(f) >= 7
+        AND f[2] SIMILAR TO '\d{1,18}' AND f[3] SIMILAR TO '\d{1,18}'
 )
 SELECT
     l.hostname, l.latchtype, h.handle AS holder_handle, w.handle AS waiter_handle,

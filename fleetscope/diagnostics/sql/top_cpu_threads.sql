@@ -5,14 +5,16 @@ WITH data_lines AS (
 ), handles AS (
     SELECT hostname, ts, try_cast(f[4] AS BIGINT) AS thread, min(try_cast(f[2] AS BIGINT)) AS handle
     FROM data_lines
-    WHERE kind = 'agents' AND len(f) >= 5 AND f[2] ~ '\d{1,18}' AND f[4] ~ '\d{1,18}'
+    WHERE kind = 'agents' AND len(f) >= 5
+        AND f[2] SIMILAR TO '\d{1,18}' AND f[4] SIMILAR TO '\d{1,18}'
     GROUP BY ALL
 ), threads AS (
     SELECT
         hostname, ts, try_cast(f[2] AS BIGINT) AS thread,
         max(try_cast(f[4] AS BIGINT) + try_cast(f[5] AS BIGINT)) AS cpu
     FROM data_lines
-    WHERE kind = 'threads' AND f[2] ~ '\d{1,18}' AND f[4] ~ '\d{1,18}' AND f[5] ~ '\d{1,18}'
+    WHERE kind = 'threads' AND f[2] SIMILAR TO '\d{1,18}'
+        AND f[4] SIMILAR TO '\d{1,18}' AND f[5] SIMILAR TO '\d{1,18}'
     GROUP BY ALL
 ), pairs AS (
     SELECT hostname, ts, lag(ts) OVER (PARTITION BY hostname ORDER BY ts) AS previous_ts

@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.functions.times import day_of
 from fleetscope.history.families import FAMILIES, ORIGIN, Family, families_named
 from fleetscope.operators.rows import stack
 from fleetscope.session import checkpoint, run_together
 from fleetscope.sources.inputs import Selection
 from fleetscope.sources.live import LiveDatabase, poll
-from fleetscope.sources.store import Store
+from fleetscope.sources.store import Store, partitions_among
 
 RETENTION_DAYS = 32
 APPLICATION_TABLES = Selection(schema="APP")
@@ -50,12 +51,18 @@ class History:
         Rows that are already there are skipped one by one, so polls may be collected in any
         portions and any order, and a run that stopped is simply started again.
         """
+        fed = [family for family in self.families if family.source in samples]
+        selected = {family.source: selection.narrow(samples[family.source]) for family in fed}
+        with_history = {family.source for family in fed if self.tables[family.name].holds_data()}
+        days = {
+            source: partitions_among(selected[source].select(day_of("ts").alias("dt")), ["dt"])
+            for source in with_history
+        }
 
         def collect_family(family: Family) -> None:
-            rows = family.rows(selection.narrow(samples[family.source]))
-            self.tables[family.name].append_new(rows, ["ts", ORIGIN])
+            rows = family.rows(selected[family.source])
+            self.tables[family.name].append_new(rows, ["ts", ORIGIN], days.get(family.source))
 
-        fed = [family for family in self.families if family.source in samples]
         run_together(self.store.spark, [partial(collect_family, family) for family in fed])
 
     def collect_live(

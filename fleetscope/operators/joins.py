@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.columns import ColumnOrName
+from fleetscope.functions.columns import ColumnOrName, or_zero
 from fleetscope.operators.ranking import first_per_group, top_k
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
@@ -37,9 +37,14 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     This spares the large side of a join its shuffle where Spark's own estimate is far too
     high, as it is after an aggregation. Measuring computes ``table``, so checkpoint a costly one.
     """
-    content = F.octet_length(F.struct("*").cast("string"))
-    size = table.agg(F.sum(content + _FIELD_OVERHEAD_BYTES * len(table.columns))).first()[0]
-    return F.broadcast(table) if (size or 0) <= limit_bytes else table
+    is_small = table.agg(fits_broadcast(table.columns, limit_bytes)).first()[0]
+    return F.broadcast(table) if is_small else table
+
+
+def fits_broadcast(columns: Sequence[str], limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Column:
+    """Return an aggregate that tells whether ``columns`` of all rows stay within the limit."""
+    content = F.octet_length(F.struct(*columns).cast("string"))
+    return or_zero(F.sum(content + _FIELD_OVERHEAD_BYTES * len(columns))) <= limit_bytes
 
 
 def top_n_per_parent(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fleetscope.functions.columns import ColumnOrName, as_column, or_zero
 from fleetscope.session import checkpoint
 
+_BLOCK_BITS = 12
+
 
 def top_k(
     rows: DataFrame,
@@ -55,8 +57,8 @@ def sum_before(
     """Add the sum of ``value`` over the rows that precede each row in its group; 0 if none.
 
     A group is processed in blocks, and only one subtotal per block meets in a single task.
-    ``block`` is an expression that never falls along ``order``. Without one, the rows are cut
-    into even ranges, which suits any order but costs a checkpoint.
+    ``block`` is an expression that never falls along ``order``. Without one, the rows are
+    sorted and cut into blocks of equal size, which suits any order but costs a checkpoint.
     """
     parts = _before(rows, by, order, as_column(value), F.sum, block)
     summed = parts.withColumn(name, or_zero("_in_block") + or_zero("_before_block"))
@@ -87,9 +89,9 @@ def _before(
 ) -> DataFrame:
     """Aggregate the preceding rows in two parts: ``_in_block`` and ``_before_block``."""
     if block is None:
-        # Range bounds come from a sample; the checkpoint makes both reads below see the same.
-        ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-        rows, block = checkpoint(ranged), F.col("_range")
+        # The sort splits at sampled bounds; the checkpoint makes both reads below see the same.
+        in_order = rows.orderBy(*by, *order).withColumn("_id", F.monotonically_increasing_id())
+        rows, block = checkpoint(in_order), F.shiftright("_id", _BLOCK_BITS)
     # As a struct the key matches on nulls too, and the join reuses the window's shuffle.
     key = F.struct(*by, block.alias("_number"))
     blocked = rows.withColumns({"_block_hash": F.xxhash64(key), "_block": key})
@@ -108,5 +110,5 @@ def _before(
     return (
         blocked.withColumn("_in_block", aggregate(value).over(inside))
         .join(carried, block_key, "left")
-        .drop(*block_key, "_range")
+        .drop(*block_key, "_id")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.text import pad_left
-from fleetscope.operators.joins import broadcast_if_small, lookup
+from fleetscope.operators.joins import lookup
 from fleetscope.session import checkpoint
 from fleetscope.sources.schemas import PLAN
 
@@ -37,9 +37,12 @@ def walk(operators: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
         F.element_at(trail, -1).alias("operator_id"),
         (F.size(trail) - 1).alias("depth"),
         _repeats(trail).alias("is_cycle"),
+        "is_latest",
     )
     types = operators.select(*OPERATOR, F.trim("operator_type").alias("operator_type"))
-    return mark_latest(lookup(paths, types, OPERATOR, "left"), operators)
+    return lookup(paths, types, OPERATOR, "left").select(
+        *PLAN, "path", "operator_id", "depth", "is_cycle", "operator_type", "is_latest"
+    )
 
 
 def _trails_from_root(operators: DataFrame, max_depth: int) -> DataFrame:
@@ -50,22 +53,19 @@ def _trails_from_root(operators: DataFrame, max_depth: int) -> DataFrame:
     levels at once, and appending them to each other gives the spans for the next pass. So 100
     levels take seven joins, and the later ones touch only the few deep plans.
     """
-    feeds = (F.col("source_id") > 0) & F.col("object_name").isNull()
-    spans = checkpoint(
-        operators.select(*OPERATOR, F.inline("streams"))
-        .where(feeds)
-        .select(*PLAN, F.array("operator_id", "source_id").alias("trail"))
-        .distinct()
-        .withColumn("from_root", F.lit(False))
+    feeding = F.filter("streams", lambda s: (s.source_id > 0) & s.object_name.isNull())
+    spans = operators.withColumn("child", F.explode(F.array_distinct(feeding["source_id"]))).select(
+        *PLAN, F.array("operator_id", "child").alias("trail"), F.lit(False).alias("from_root")
     )
     found = checkpoint(
-        operators.select(*PLAN)
-        .distinct()
-        .withColumns({"trail": F.array(F.lit(ROOT_OPERATOR)), "from_root": F.lit(True)})
+        mark_latest(operators.select(*PLAN).distinct(), operators).withColumns(
+            {"trail": F.array(F.lit(ROOT_OPERATOR)), "from_root": F.lit(True)}
+        )
     )
     length = 1
     while length <= max_depth and not spans.isEmpty():
-        longer = checkpoint(_extended(found.unionByName(spans), spans, length, max_depth))
+        paths = found.unionByName(spans, allowMissingColumns=True)
+        longer = checkpoint(_extended(paths, spans, length, max_depth))
         found = found.unionByName(longer.where("from_root"))
         spans = longer.where(~F.col("from_root"))
         length *= 2
@@ -78,13 +78,9 @@ def _extended(paths: DataFrame, spans: DataFrame, length: int, max_depth: int) -
     open_paths = paths.where(~_repeats(trail) & (F.size(trail) - 1 + length <= max_depth))
     tails = spans.select(*PLAN, trail[0].alias("joint"), F.slice(trail, 2, length).alias("tail"))
     return (
-        lookup(
-            open_paths.withColumn("joint", F.element_at(trail, -1)),
-            broadcast_if_small(tails),
-            [*PLAN, "joint"],
-        )
+        lookup(open_paths.withColumn("joint", F.element_at(trail, -1)), tails, [*PLAN, "joint"])
         .where(~_repeats(F.concat(trail, F.slice("tail", 1, length - 1))))
-        .select(*PLAN, F.concat(trail, F.col("tail")).alias("trail"), "from_root")
+        .select(*PLAN, F.concat(trail, F.col("tail")).alias("trail"), "from_root", "is_latest")
     )
 
 

@@ -34,7 +34,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Listing local folders is quicker than starting a job to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.ui.showConsoleProgress": "false",
     }
     return get_session({**local, **(settings or {})})

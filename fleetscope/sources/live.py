@@ -20,7 +20,7 @@ from fleetscope.sources.schemas import DB_SAMPLE, INPUT_SCHEMAS
 class Relation:
     """A table, view or parenthesised query with an alias.
 
-    With ``split_by``, a numeric or time column, it is read over ``connections`` at once.
+    With ``split_by``, a numeric or date column, it is read over ``connections`` at once.
     """
 
     name: str

@@ -10,18 +10,21 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetscope.functions.columns import is_true
-from fleetscope.operators.joins import broadcast_if_small, lookup
+from fleetscope.operators.joins import lookup
 from fleetscope.operators.rows import conformed
-from fleetscope.session import checkpoint, scratch_folder
+from fleetscope.session import scratch_folder
 
 Partition = Mapping[str, str | None]
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -122,19 +125,14 @@ class Table:
         """Return the stored rows, with the columns in their declared order."""
         return self.spark.table(self.name).select(*self.layout.schema.names)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """Return the stored rows of those partitions into which ``rows`` fall."""
-        columns = [name for name in self.layout.partition_by if name in rows.columns]
-        if not columns:
-            return self.read()
-        label = _partition_label(columns)
-        touched = [row[0] for row in rows.select(label).distinct().collect()]
-        return self.read().where(label.isin(touched))
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """Return a filter that keeps, and prunes to, the partitions into which ``rows`` fall."""
+        return partitions_among(rows, self.layout.partition_by)
 
     def partitions(self) -> list[Partition]:
         """List the table's partitions from the catalog, with their values as text."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [dict(part.split("=", 1) for part in row[0].split("/")) for row in listed]
+        return [_parse_partition(row[0]) for row in listed]
 
     def holds_data(self) -> bool:
         """Tell from metadata alone whether the table may have rows."""
@@ -149,17 +147,15 @@ class Table:
         self._finish_rewrite()
         self._insert(self._arranged(rows), overwrite=False)
 
-    def append_new(
-        self, rows: DataFrame, key: Sequence[str], within: DataFrame | None = None
-    ) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> None:
         """Add those ``rows`` whose ``key`` is not stored yet. A key decides its partition.
 
-        Only the partitions of ``rows`` are searched. Where those are costly to compute,
-        ``within`` can name them instead.
+        Only the partitions of ``rows`` are searched. A caller that knows them saves a pass over
+        ``rows`` by giving them as the filter ``within``.
         """
         self._finish_rewrite()
         if self.holds_data():
-            stored = self.read_partitions_of(rows if within is None else within)
+            stored = self.read().where(self.partitions_of(rows) if within is None else within)
             rows = lookup(rows, stored.select(*key), key, "left_anti")
         self.append(rows)
 
@@ -179,8 +175,8 @@ class Table:
             return
         self._check_columns(rows.schema)
         columns = self.layout.schema.names
-        versions = self.read_partitions_of(rows).select(*key, F.struct(*columns).alias("_old"))
-        versions = versions.unionByName(
+        stored = self.read().where(self.partitions_of(rows))
+        versions = stored.select(*key, F.struct(*columns).alias("_old")).unionByName(
             rows.select(*key, F.struct(*columns).alias("_new")), allowMissingColumns=True
         )
         old, new = (F.first(version, ignorenulls=True) for version in ("_old", "_new"))
@@ -191,23 +187,19 @@ class Table:
             merged.select(*(f"_first.{c}" if c in preserve else f"_last.{c}" for c in columns))
         )
 
-    def delete(self, condition: Column, partitions: Column | None = None) -> list[Removal]:
+    def delete(self, condition: Column, within: Column | None = None) -> list[Removal]:
         """Delete the rows for which ``condition`` is true; null is not true.
 
-        ``partitions`` is a condition on partition columns that limits the search.
+        ``within`` is a filter on partition columns that limits the search.
         """
         self._finish_rewrite()
-        stored = self.read() if partitions is None else self.read().where(partitions)
-        return self._remove(stored.withColumn("_doomed", condition))
+        return self._remove(self.read().withColumn("_doomed", condition), within)
 
-    def delete_keys(self, keys: DataFrame) -> list[Removal]:
-        """Delete the rows that agree with a row of ``keys`` in all its columns, nulls included."""
+    def delete_keys(self, keys: DataFrame, within: Column | None = None) -> list[Removal]:
+        """Delete the rows that agree with one of the distinct ``keys`` in all of its columns."""
         self._finish_rewrite()
-        if not self.holds_data():
-            return []
-        keys = checkpoint(keys.distinct())
-        doomed = broadcast_if_small(keys.withColumn("_doomed", F.lit(True)))
-        return self._remove(lookup(self.read_partitions_of(keys), doomed, keys.columns, "left"))
+        doomed = keys.withColumn("_doomed", F.lit(True))
+        return self._remove(lookup(self.read(), doomed, keys.columns, "left"), within)
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Drop whole partitions without reading them."""
@@ -261,12 +253,17 @@ class Table:
         # A stream writes through a copy of the session, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 
-    def _remove(self, marked: DataFrame) -> list[Removal]:
+    def _remove(self, marked: DataFrame, within: Column | None) -> list[Removal]:
         """Drop the partitions in which all rows are ``_doomed``; rewrite those where some are."""
+        if not self.holds_data():
+            return []
+        if within is not None:
+            marked = marked.where(within)
         doomed, label = is_true(F.col("_doomed")), _partition_label(self.layout.partition_by)
         affected = (
-            marked.groupBy(label.alias("label"))
+            marked.groupBy(*self.layout.partition_by)
             .agg(F.count_if(doomed).alias("removed"), F.count_if(~doomed).alias("kept"))
+            .select(label.alias("label"), "removed", "kept")
             .where(F.col("removed") > 0)
             .collect()
         )
@@ -297,6 +294,15 @@ class Table:
             self.spark.sql(f"DROP TABLE {self._pending}")
 
 
+def partitions_among(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Return a filter on the partition ``columns`` that keeps the values found in ``rows``."""
+    if not columns:
+        return F.lit(True)
+    label = _partition_label(columns)
+    found = rows.select(*columns).distinct().select(label).collect()
+    return label.isin([row[0] for row in found])
+
+
 def sql_literal(text: str | None) -> str:
     """Return ``text`` as a Spark SQL literal."""
     if text is None:
@@ -316,6 +322,11 @@ def _partition_label(columns: Sequence[str]) -> Column:
     return F.to_json(values, {"ignoreNullFields": "false"})
 
 
+def _parse_partition(path: str) -> Partition:
+    pairs = (folder.split("=", 1) for folder in path.split("/"))
+    return {name: None if text == _NULL_PARTITION else unquote(text) for name, text in pairs}
+
+
 def _partition_clause(partition: Partition) -> str:
     values = (f"{_identifier(name)} = {sql_literal(value)}" for name, value in partition.items())
     return f"PARTITION ({', '.join(values)})"

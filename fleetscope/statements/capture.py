@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import or_zero
 from fleetscope.functions.times import day_of
 from fleetscope.operators.joins import lookup
 from fleetscope.sources.schemas import CAPTURED_EVENT, MONITOR_EVENTS, dates, part_of, record
-from fleetscope.sources.store import Layout, Store
+from fleetscope.sources.store import Layout, Store, partitions_among
 from fleetscope.statements.columns import executable_hex
 from fleetscope.statements.events import CAPTURED_ARGUMENT, CAPTURED_STATEMENT, of_type
 
@@ -44,6 +44,11 @@ def captured_arguments(events: DataFrame) -> DataFrame:
     return _stored_form(keyed, ARGUMENT_LAYOUT)
 
 
+def event_days(events: DataFrame) -> Column:
+    """Return a filter that keeps the stored days on which ``events`` took place."""
+    return partitions_among(events.select(day_of("event_timestamp").alias("dt")), ["dt"])
+
+
 class SlowStatementLog:
     """Two stored tables: slow statements, and the arguments of just those statements."""
 
@@ -57,12 +62,11 @@ class SlowStatementLog:
 
         In this order no argument is ever stored without its statement, even after a stop.
         """
-        self.statements.append_new(slow_statements(events, self.slow_ms), ["record_id"])
-        arguments = captured_arguments(events)
-        owners = self.statements.read_partitions_of(arguments).select(*CAPTURED_EVENT).distinct()
-        self.arguments.append_new(
-            lookup(arguments, owners, CAPTURED_EVENT, "left_semi"), ["record_id"]
-        )
+        days = event_days(events)
+        self.statements.append_new(slow_statements(events, self.slow_ms), ["record_id"], days)
+        owners = self.statements.read().where(days).select(*CAPTURED_EVENT).distinct()
+        owned = lookup(captured_arguments(events), owners, CAPTURED_EVENT, "left_semi")
+        self.arguments.append_new(owned, ["record_id"], days)
 
     def overview(self) -> DataFrame:
         """List the stored statements, each with its number of stored arguments."""

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.audit import steps
-from fleetscope.audit.archive import run_date
 from fleetscope.audit.layers import Layer, Quarantine
 from fleetscope.audit.records import RECORD_KEY, RUN_CATEGORY, parse
-from fleetscope.audit.rules import RuleBook, version_suffix
-from fleetscope.operators.joins import lookup
+from fleetscope.audit.rules import RuleBook
+from fleetscope.audit.runs import RunSet, run_date
+from fleetscope.operators.joins import broadcast_if_small, lookup
 from fleetscope.session import checkpoint, run_together
 from fleetscope.sources.schemas import RUN_FIELDS, bigints, dates, record
-from fleetscope.sources.store import Layout, Store
+from fleetscope.sources.store import Layout, Store, partitions_among
 
 _EVENT = (*RUN_CATEGORY, "event_id")
 _VERSIONS = Layout(
@@ -29,20 +31,24 @@ class AuditStream:
     filter then removes it. The offsets seen of such events are kept in ``audit_event_versions``,
     so that a replaced record is withdrawn if it was published and held back if it comes late.
     Records get no ``record_no`` here, as that takes a complete file.
+
+    ``read_runs`` is called for each batch, so runs may be added while the stream is up; a run
+    must be listed before its records arrive.
     """
 
-    def __init__(self, store: Store, rules: RuleBook, runs: DataFrame):
+    def __init__(self, store: Store, rules: RuleBook, read_runs: Callable[[], DataFrame]):
         rules.validate(store.spark)
         self.spark = store.spark
         self.rules = rules
-        self.runs = runs
+        self.read_runs = read_runs
         self.warehouse = Layer(store, rules, "warehouse")
         self.quarantine = Quarantine(store)
         self.versions = store.table("audit_event_versions", _VERSIONS)
 
     def handle(self, batch: DataFrame, _batch_id: int) -> None:
         """Quarantine the malformed records of one batch and publish those that remain."""
-        extracted = steps.extracted(batch, self.runs, self.rules, version_suffix())
+        runs = RunSet.of(self.read_runs())
+        extracted = runs.select(steps.categorised(batch, self.rules), "suffix")
         pruned = extracted.where(~self.rules.is_noise())
         run_together(
             self.spark, [lambda: self.quarantine.take_from(pruned), lambda: self._publish(pruned)]
@@ -54,16 +60,18 @@ class AuditStream:
 
     def _publish(self, pruned: DataFrame) -> None:
         parsed = checkpoint(parse(pruned.distinct()).withColumn("run_date", run_date()))
+        days = partitions_among(parsed, ["run_date"])
         replaceable = parsed.where(self.rules.category_is(lambda c: c.replaces_events))
-        replaced = checkpoint(self._replaced(self.versions.conform(replaceable)))
-        self.warehouse.remove(replaced)
-        current = lookup(parsed, replaced.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-        self.warehouse.add(steps.staged(current, self.rules))
+        replaced = broadcast_if_small(checkpoint(self._replaced(replaceable, days)))
+        tables = [c.tables["warehouse"] for c in self.rules.categories if c.replaces_events]
+        self.warehouse.table.delete_keys(replaced, days & F.col("table_name").isin(tables))
+        current = lookup(parsed, replaced, RECORD_KEY, "left_anti")
+        self.warehouse.add(steps.staged(current, self.rules), days)
 
-    def _replaced(self, arrived: DataFrame) -> DataFrame:
-        """Note the ``arrived`` versions; return all but the last version of their events."""
-        self.versions.append_new(arrived, RECORD_KEY)
-        known = self.versions.read_partitions_of(arrived)
-        known = lookup(known, arrived.select(*_EVENT).distinct(), _EVENT, "left_semi")
+    def _replaced(self, arrived: DataFrame, days: Column) -> DataFrame:
+        """Note the ``arrived`` versions; return the keys of all but their events' last ones."""
+        self.versions.append_new(self.versions.conform(arrived), RECORD_KEY, days)
+        known = self.versions.read().where(days)
         last = known.groupBy(*_EVENT).agg(F.max("file_offset").alias("last_offset"))
-        return lookup(known, last, _EVENT).where(F.col("file_offset") < F.col("last_offset"))
+        is_older = F.col("file_offset") < F.col("last_offset")
+        return lookup(known, last, _EVENT).where(is_older).select(*RECORD_KEY)

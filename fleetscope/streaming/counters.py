@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from fleetscope.functions.columns import is_true
 from fleetscope.functions.counters import wrapped_delta
@@ -25,16 +25,20 @@ from fleetscope.sources.schemas import (
     record,
     times,
 )
-from fleetscope.sources.store import Layout, Store
+from fleetscope.sources.store import Layout, Store, partitions_among
 from fleetscope.trends.intervals import TIME_SPENT, hourly_time_spent, time_spent
 
 _TIME_SPENT_FIELDS = bigints(" ".join(TIME_SPENT))
 
 
-def _by_day(*groups) -> Layout:
+def _by_day(*groups: Iterable[StructField]) -> Layout:
     return Layout(record(*groups, dates("dt")), partition_by=["dt"], sort_by=["hostname"])
 
 
+def _days_of(batch: DataFrame) -> Column:
+    return partitions_among(batch.select(day_of("ts").alias("dt")), ["dt"])
+
+
 class LastSamples:
     """Remembers the last sample of every series across batches and restarts.
 
@@ -126,7 +130,7 @@ class TableDeltaStream:
             ),
             day_of("ts").alias("dt"),
         )
-        self.deltas.append_new(deltas, TABLE_SAMPLE, within=batch.select(day_of("ts").alias("dt")))
+        self.deltas.append_new(deltas, TABLE_SAMPLE, _days_of(batch))
 
     def read(self) -> DataFrame:
         """Return all deltas so far."""
@@ -157,11 +161,10 @@ class WaitSummaryStream:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Store the intervals that one batch closes, and sum up their days afresh."""
-        day = day_of("ts").alias("dt")
-        days = batch.select(day)
+        day, days = day_of("ts").alias("dt"), _days_of(batch)
         closed = self.memory.pair(batch, batch_id).where(F.col("previous").isNotNull())
         self.intervals.append_new(closed.select(*DB_SAMPLE, *time_spent(), day), DB_SAMPLE, days)
-        hours = hourly_time_spent(self.intervals.read_partitions_of(days))
+        hours = hourly_time_spent(self.intervals.read().where(days))
         self.summary.overwrite(hours.withColumn("dt", day_of("window_start")))
 
     def read(self) -> DataFrame:

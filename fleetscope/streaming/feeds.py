@@ -39,22 +39,13 @@ class Feed:
 
     def start(self, spark: SparkSession, handler: BatchHandler) -> StreamingQuery:
         """Start passing batches of newly arrived rows, with their numbers, to ``handler``."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # Handlers use a batch several times, and each use would read its files in full.
-            batch.persist()
-            try:
-                handler(batch, batch_id)
-            finally:
-                batch.unpersist()
-
         reader = spark.readStream.schema(INPUT_SCHEMAS[self.table])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             reader.parquet(self.inbox)
-            .writeStream.foreachBatch(handle)
+            .writeStream.foreachBatch(handler)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from fleetscope.history.tables import APPLICATION_TABLES, History
 from fleetscope.sources.inputs import Selection
 from fleetscope.streaming.feeds import BatchHandler
@@ -16,4 +18,13 @@ def history_handler(
     samples need no further care. The three sample tables feed different history tables, so
     their streams can run side by side.
     """
-    return lambda batch, _batch_id: history.collect({source: batch}, selection)
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        # A batch is read in full at every use, and up to seven families use it.
+        batch.persist()
+        try:
+            history.collect({source: batch}, selection)
+        finally:
+            batch.unpersist()
+
+    return handle

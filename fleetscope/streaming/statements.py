@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetscope.operators.joins import lookup
 from fleetscope.session import run_together
@@ -42,24 +41,25 @@ class SlowStatementStream:
 
     def handle(self, batch: DataFrame, _batch_id: int) -> None:
         """Keep the records of one batch and store the pairs that they complete."""
+        days = capture.event_days(batch)
         statements = capture.slow_statements(batch, self.slow_ms)
         arguments = capture.captured_arguments(batch)
         run_together(
             self.spark,
             [
-                lambda: self.statements.append_new(statements, ["record_id"]),
-                lambda: self.arguments.append_new(arguments, ["record_id"]),
+                lambda: self.statements.append_new(statements, ["record_id"], days),
+                lambda: self.arguments.append_new(arguments, ["record_id"], days),
             ],
         )
         event = [*CAPTURED_EVENT, "dt"]
-        mentioned = statements.select(*event).union(arguments.select(*event)).distinct()
-        slow = lookup(self.statements.read_partitions_of(mentioned), mentioned, event, "left_semi")
+        mentioned = batch.select(*CAPTURED_EVENT).dropna().distinct()
+        slow = lookup(self.statements.read().where(days), mentioned, CAPTURED_EVENT, "left_semi")
         pairs = lookup(
-            self.arguments.read_partitions_of(mentioned).withColumnRenamed("record_id", _PAIR[1]),
-            slow.withColumnRenamed("record_id", _PAIR[0]),
+            self.arguments.read().where(days).withColumnRenamed("record_id", "argument_record_id"),
+            slow.withColumnRenamed("record_id", "statement_record_id"),
             event,
         )
-        self.pairs.append_new(self.pairs.conform(pairs), _PAIR, within=mentioned)
+        self.pairs.append_new(self.pairs.conform(pairs), _PAIR, days)
 
     def read(self) -> DataFrame:
         """Return all pairs so far."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -21,6 +21,10 @@ from fleetscope.sources.schemas import INPUT_SCHEMAS
 START = datetime(2025, 1, 10)
 
 
+class Stopped(Exception):
+    """Raised by a test to stop a job at a chosen point."""
+
+
 def data_dir(name: str) -> str:
     """Return the folder of one of the generated data sets, such as ``sf0.01``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -32,7 +36,7 @@ def at(minutes: float = 0, days: int = 0) -> datetime:
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
-    """Build an input table from dictionaries; fields that they leave out, at any depth, are null."""
+    """Build an input table from dictionaries; fields left out, at any depth, are null."""
     return spark.createDataFrame(_arrow_table(table, rows), INPUT_SCHEMAS[table])
 
 
@@ -42,6 +46,17 @@ def write_parquet(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(_arrow_table(table, rows), path)
 
 
+def read_rows(folder: str, table: str) -> list[dict]:
+    """Read an input table as dictionaries, without Spark."""
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
+def distinct_rows(folder: str, table: str, key: Sequence[str]) -> list[dict]:
+    """Like ``read_rows``, with repeated rows once."""
+    by_key = {tuple(row[name] for name in key): row for row in read_rows(folder, table)}
+    return list(by_key.values())
+
+
 def tuples(result: DataFrame, *columns: str) -> Counter:
     """Return the rows of ``result``, or some of its columns, as a multiset of tuples."""
     return Counter(map(tuple, (result.select(*columns) if columns else result).collect()))
