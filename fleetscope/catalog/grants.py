@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import is_true
 from fleetscope.operators.graphs import shortest_distances
-from fleetscope.operators.joins import lookup
+from fleetscope.operators.joins import fan_out, lookup
 from fleetscope.operators.rows import once
 
 # The values of ``grantee_type``.
@@ -90,11 +90,11 @@ def _held_by_users(
 ) -> DataFrame:
     """Return each user's ``rights`` with the principal they come from and ``through_role``."""
     role = ["hostname", "role"]
-    inherited = lookup(_role_assignments(grants), once(of_roles, role, *rights), role)
+    inherited = fan_out(_role_assignments(grants), once(of_roles, role, *rights), role)
     of_principals = granted.withColumn("through_role", F.lit(False)).unionByName(
         once(inherited, _PRINCIPAL, *rights).withColumn("through_role", F.lit(True))
     )
-    return lookup(_principals_of_users(grants), of_principals, _PRINCIPAL)
+    return fan_out(_principals_of_users(grants), of_principals, _PRINCIPAL)
 
 
 def _principals_of_users(grants: DataFrame) -> DataFrame:

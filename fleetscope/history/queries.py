@@ -64,6 +64,16 @@ def collect_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _collected_family(spark, data_dir, "activities")
 
 
+def statement_history_without_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the statement cache and read it through the view that hides statement text."""
+    return _collected(spark, data_dir, "statements").without_text("statements")
+
+
+def activity_history_without_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the running statements and read them through the view that hides their text."""
+    return _collected(spark, data_dir, "activities").without_text("activities")
+
+
 def history_retention(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 12), days: int = RETENTION_DAYS
 ) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import ColumnOrName, or_zero
 from fleetscope.operators.ranking import first_per_group, top_k
+from fleetscope.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 _FIELD_OVERHEAD_BYTES = 16
+_PORTION_ROWS = 1000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,6 +33,29 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return matched.drop("_key_hash", *renamed.values())
 
 
+def fan_out(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], portion: int = _PORTION_ROWS
+) -> DataFrame:
+    """Like an inner ``lookup``, for keys that have many rows on both sides.
+
+    Adaptive execution judges a key by its input, so it misses one that is hot only in what it
+    produces. Here a key's ``rows`` are salted into parts of about ``portion`` rows, and its
+    side of ``table`` is repeated for each part.
+    """
+    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / portion).alias("_parts"))
+    hot = checkpoint(sizes.where(F.col("_parts") > 1))
+    if hot.isEmpty():
+        return lookup(rows, table, on)
+    hot, parts = broadcast_if_small(hot), F.coalesce("_parts", F.lit(1))
+    salted = lookup(rows, hot, on, "left").select(
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), parts).alias("_salt")
+    )
+    repeated = lookup(table, hot, on, "left").select(
+        *table.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt")
+    )
+    return lookup(salted, repeated, [*on, "_salt"]).drop("_salt")
+
+
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure ``table`` and mark it for broadcast if it fits; a larger one is left to a shuffle.
 

@@ -29,18 +29,20 @@ def entries(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     return once(rows.where(F.size(name) > 0), key, name).select(*key, F.inline(name))
 
 
-def first_entries(rows: DataFrame, key: Sequence[str], items: Column, name: str) -> DataFrame:
-    """Return ``key`` and the fields of the first entry of each ``name`` in the list ``items``.
+def first_entries(
+    rows: DataFrame, key: Sequence[str], items: ColumnOrName, name: str, **figures: ColumnOrName
+) -> DataFrame:
+    """Return ``key``, ``name`` and ``figures`` of the first entry of each name in a list.
 
-    Entries without a name are left out. Repeated rows are not removed.
+    Entries without a name are left out, and a repeated row counts once.
     """
-    listed = rows.select(*key, items.alias("_items"))
-    names = F.col("_items")[name]
-    firsts = F.transform(
-        F.array_distinct(F.array_compact(names)),
-        lambda wanted: F.get("_items", F.array_position(names, wanted).cast("int") - 1),
+    return (
+        rows.select(*key, F.posexplode(items).alias("_position", "_item"))
+        .select(*key, "_position", "_item.*")
+        .where(F.col(name).isNotNull())
+        .groupBy(*key, name)
+        .agg(*(F.min_by(value, "_position").alias(label) for label, value in figures.items()))
     )
-    return listed.select(*key, F.inline(firsts))
 
 
 def conformed(rows: DataFrame, schema: StructType) -> list[Column]:

@@ -77,8 +77,9 @@ def basic_statistics(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Optimizers bound a range by the second values, because the outermost are often placeholders.
     """
+    is_null = F.col("col_value").isNull()
     ends = stack(
-        top_k(_filled(counts), _COLUMN, [order], 2).withColumn("place", F.col("place") * sign)
+        top_k(counts, _COLUMN, [is_null, order], 2).withColumn("place", F.col("place") * sign)
         for sign, order in ((1, F.asc("value")), (-1, F.desc("value")))
     )
     places = {"low_value": 1, "low2key": 2, "high2key": -2, "high_value": -1}
@@ -107,11 +108,11 @@ def quantiles(counts: DataFrame, n: int = 20) -> DataFrame:
     Boundary ``seqno`` is the lowest value with at least ``seqno / n`` of the column at or below
     it, so a frequent value can be several boundaries.
     """
-    filled = _filled(counts)
-    sizes = filled.groupBy("column_name").agg(F.sum("value_count").alias("size"))
-    placed = lookup(
-        sum_before(filled, _COLUMN, ["value"], "value_count", "below"), sizes, _COLUMN
-    ).withColumn("rows_at_or_below", F.col("below") + F.col("value_count"))
+    summed = sum_before(_filled(counts), _COLUMN, ["value"], "value_count", "below")
+    sizes = summed.groupBy("column_name").agg(F.sum("value_count").alias("size"))
+    placed = lookup(summed, sizes, _COLUMN).withColumn(
+        "rows_at_or_below", F.col("below") + F.col("value_count")
+    )
     first = quotient(F.col("below") * n, "size") + 1
     last = quotient(F.col("rows_at_or_below") * n, "size")
     return placed.where(first <= last).select(

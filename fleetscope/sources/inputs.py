@@ -24,7 +24,8 @@ class Selection:
     """Which samples a job looks at. Whatever is left out or empty means "all".
 
     ``since`` is inclusive and ``before`` exclusive. Schema names are compared without the
-    trailing blanks that catalogs pad them with.
+    trailing blanks that catalogs pad them with. Statements are picked by ``executable_ids`` in
+    hex, or by ``text_like``, a LIKE pattern on their whole text.
     """
 
     hosts: Sequence[str] = ()
@@ -34,6 +35,8 @@ class Selection:
     schema: str | None = None
     table: str | None = None
     section_type: str | None = None
+    executable_ids: Sequence[str] = ()
+    text_like: str | None = None
 
     def of_polls(self) -> Selection:
         """Keep only the criteria that pick whole polls: hosts and times."""
@@ -63,6 +66,11 @@ class Selection:
             criteria.append(("tabname", F.col("tabname") == self.table))
         if self.section_type:
             criteria.append(("section_type", F.col("section_type") == self.section_type))
+        if self.executable_ids:
+            wanted = [bytes.fromhex(text) for text in self.executable_ids]
+            criteria.append(("executable_id", F.col("executable_id").isin(wanted)))
+        if self.text_like:
+            criteria.append(("stmt_text", F.col("stmt_text").like(self.text_like)))
         for column, condition in criteria:
             if column in samples.columns:
                 samples = samples.where(condition)

@@ -2,12 +2,13 @@
 
 Parquet has no ``DELETE`` or ``MERGE``, so these are expressed as dropped and rewritten
 partitions. Every change is a catalog statement or a DataFrame write; nothing here handles
-files. Each table has one writer at a time.
+files, and tables that this module did not create are refused. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -23,15 +24,21 @@ from fleetscope.session import scratch_folder
 
 Partition = Mapping[str, str | None]
 
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Table properties: created by this module, and (of a side table) fully written.
+_OWN = "fleetscope.table"
+_COMPLETE = "fleetscope.complete"
+
 
 @dataclass(frozen=True)
 class Layout:
     """The columns of a table and how its rows are arranged in files.
 
     ``compact`` shuffles each write of a partitioned table into few, evenly sized files; a
-    table that holds rows only briefly is better off without that shuffle.
+    table that holds rows only briefly is better off without that shuffle. Spark splits a large
+    partition by size; the SQL expressions ``spread_by`` can split it sooner.
     """
 
     schema: StructType
@@ -39,6 +46,7 @@ class Layout:
     sort_by: Sequence[str] = ()
     compression: str = "snappy"
     compact: bool = True
+    spread_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -102,7 +110,6 @@ class Table:
         self.spark = store.spark
         self.name = store.qualified(name)
         self.layout = layout
-        self._draft = store.qualified(f"{name}__draft")
         self._pending = store.qualified(f"{name}__pending")
         data_columns = [c for c in layout.schema.names if c not in layout.partition_by]
         self._stored_order = [*data_columns, *layout.partition_by]
@@ -112,6 +119,9 @@ class Table:
         if not self.exists():
             self._create()
             return
+        if not self._is_marked(self.name, _OWN):
+            # Overwriting a partition of such a table could replace all of its partitions.
+            raise ValueError(f"{self.name} was not created by fleetscope")
         self._check_columns(self.spark.table(self.name).schema)
         if self.layout.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
@@ -217,7 +227,7 @@ class Table:
 
     def drop(self) -> None:
         """Drop the table."""
-        for name in (self._draft, self._pending, self.name):
+        for name in (self._pending, self.name):
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def _create(self) -> None:
@@ -226,6 +236,7 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE {self.name} ({layout.schema.toDDL()}) USING parquet "
             f"OPTIONS (compression '{layout.compression}', partitionOverwriteMode 'dynamic') "
+            f"TBLPROPERTIES ('{_OWN}' = 'true') "
             + (f"PARTITIONED BY ({partition_by})" if partition_by else "")
         )
 
@@ -242,13 +253,14 @@ class Table:
         self._check_columns(rows.schema)
         layout = self.layout
         if layout.partition_by and layout.compact:
-            # Unlike repartitioning, rebalancing splits a large partition over several tasks.
-            rows = rows.hint("rebalance", *layout.partition_by)
+            spread = {f"_spread_{i}": F.expr(sql) for i, sql in enumerate(layout.spread_by)}
+            rows = rows.withColumns(spread).hint("rebalance", *layout.partition_by, *spread)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         return rows
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        _isolate_task_output(rows.sparkSession)
         rows.select(*self._stored_order).write.insertInto(self.name, overwrite=overwrite)
         # A stream writes through a copy of the session, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
@@ -279,19 +291,23 @@ class Table:
     def _rewrite(self, rows: DataFrame) -> None:
         """Overwrite partitions with ``rows`` derived from them, losing nothing on a stop.
 
-        The rows go to a draft table first. Renaming it marks it complete; from then on the
-        overwrite can be repeated until it succeeds, and before then the table is untouched.
+        The rows go to a side table first. Until that is marked complete the table is untouched,
+        and from then on the overwrite can be repeated until it succeeds.
         """
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._draft}")
-        self.spark.sql(f"CREATE TABLE {self._draft} ({self.layout.schema.toDDL()}) USING parquet")
-        self._arranged(rows).select(*self.layout.schema.names).write.insertInto(self._draft)
-        self.spark.sql(f"ALTER TABLE {self._draft} RENAME TO {self._pending}")
+        self.spark.sql(f"CREATE TABLE {self._pending} ({self.layout.schema.toDDL()}) USING parquet")
+        self._arranged(rows).select(*self.layout.schema.names).write.insertInto(self._pending)
+        self.spark.sql(f"ALTER TABLE {self._pending} SET TBLPROPERTIES ('{_COMPLETE}' = 'true')")
         self._finish_rewrite()
 
     def _finish_rewrite(self) -> None:
-        if self.spark.catalog.tableExists(self._pending):
+        if not self.spark.catalog.tableExists(self._pending):
+            return
+        if self._is_marked(self._pending, _COMPLETE):
             self._insert(self.spark.table(self._pending), overwrite=True)
-            self.spark.sql(f"DROP TABLE {self._pending}")
+        self.spark.sql(f"DROP TABLE {self._pending}")
+
+    def _is_marked(self, table: str, mark: str) -> bool:
+        return mark in dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
 
 
 def partitions_among(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -310,6 +326,16 @@ def sql_literal(text: str | None) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _isolate_task_output(spark: SparkSession) -> None:
+    """Give this session's writes a working folder that no earlier application has used.
+
+    Hadoop commits whatever it finds in ``_temporary/ATTEMPT``, and Spark leaves the attempt at
+    0, so a write would otherwise adopt the finished tasks of an application that was killed.
+    """
+    if spark.conf.get(_ATTEMPT_SETTING, None) is None:
+        spark.conf.set(_ATTEMPT_SETTING, 1 + secrets.randbits(30))
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

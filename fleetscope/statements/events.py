@@ -12,6 +12,7 @@ from fleetscope.functions.text import cut, joined
 from fleetscope.operators.joins import lookup
 from fleetscope.operators.ranking import number_rows
 from fleetscope.operators.rows import once
+from fleetscope.sources.inputs import Selection
 from fleetscope.sources.schemas import CAPTURED_EVENT, EXECUTION
 from fleetscope.sources.store import sql_literal
 from fleetscope.statements.columns import executable_hex
@@ -91,22 +92,15 @@ def trace_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def find_executions(
-    events: DataFrame, text_like: str | None = None, executable_ids: Sequence[str] = ()
-) -> DataFrame:
-    """Find traced executions by a LIKE pattern on their text, by hex statement ids, or both.
+def find_executions(events: DataFrame, selection: Selection) -> DataFrame:
+    """Find the traced executions of the statements that ``selection`` picks by text or by id.
 
     The result has what is needed to explain an execution: its key, and whether actual row
     counts were recorded for it.
     """
-    statements = events
-    if text_like is not None:
-        statements = statements.where(F.col("stmt_text").like(text_like))
-    if executable_ids:
-        wanted = [bytes.fromhex(text) for text in executable_ids]
-        statements = statements.where(F.col("executable_id").isin(wanted))
+    selected = selection.narrow(events)
     statements = _records(
-        statements, TRACED_STATEMENT, EXECUTION, executable_hex(), cut("stmt_text", 50)
+        selected, TRACED_STATEMENT, EXECUTION, executable_hex(), cut("stmt_text", 50)
     ).withColumnRenamed("record_id", "statement_record_id")
     activities = _records(
         events,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.sources.inputs import read_input
+from fleetscope.sources.inputs import Selection, read_input
 from fleetscope.sources.store import Store
 from fleetscope.statements import cache, calibration, documents, events, rankings
 from fleetscope.statements.capture import SlowStatementLog
@@ -96,7 +96,8 @@ def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_lookup(spark: SparkSession, data_dir: str, text_like: str = "%POLICY%") -> DataFrame:
     """Find the traced executions of statements whose text fits a pattern."""
-    return events.find_executions(read_input(spark, data_dir, "monitor_events"), text_like)
+    monitor_events = read_input(spark, data_dir, "monitor_events")
+    return events.find_executions(monitor_events, Selection(text_like=text_like))
 
 
 def capture_slow_statements(spark: SparkSession, data_dir: str) -> DataFrame:

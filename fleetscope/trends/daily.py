@@ -27,11 +27,13 @@ def bufferpool_hit_ratio(samples: DataFrame) -> DataFrame:
 
     The ratio since activation hardly moves after a few weeks, so it hides a bad day.
     """
-    pools = once(
-        first_entries(samples, DB_SAMPLE, F.col("bufferpools"), "bp_name"),
-        [*DB_SAMPLE, "bp_name"],
-        total(*POOL_LOGICAL_READS).alias("logical"),
-        total(*POOL_PHYSICAL_READS).alias("physical"),
+    pools = first_entries(
+        samples,
+        DB_SAMPLE,
+        "bufferpools",
+        "bp_name",
+        logical=total(*POOL_LOGICAL_READS),
+        physical=total(*POOL_PHYSICAL_READS),
     )
     logical = increase("logical", "previous.logical")
     physical = increase("physical", "previous.physical")

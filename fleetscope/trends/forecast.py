@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.times import MICROS_PER_DAY, micros_between, moment
-from fleetscope.operators.rows import first_entries, once
+from fleetscope.operators.rows import first_entries
 from fleetscope.sources.schemas import DB_SAMPLE, MEMBER
 
 # Any origin gives the same line; a recent one leaves more of a double's digits for the fraction.
@@ -25,18 +25,15 @@ def tablespace_growth(
     The fit is a plain aggregate, so no tablespace's history is gathered in one place.
     """
     measured = F.filter("tablespaces", lambda entry: entry.tbsp_used_pages.isNotNull())
-    used = F.col("tbsp_used_pages")
-    points = once(
-        first_entries(samples, DB_SAMPLE, measured, "tbsp_name"),
-        [*DB_SAMPLE, "tbsp_name"],
-        used,
-        "tbsp_free_pages",
+    points = first_entries(
+        samples, DB_SAMPLE, measured, "tbsp_name", used="tbsp_used_pages", free="tbsp_free_pages"
     )
+    used = F.col("used")
     slope = F.when(F.min(used) == F.max(used), 0.0).otherwise(F.regr_slope(used, _days("ts")))
     lines = points.groupBy(*MEMBER, "tbsp_name").agg(
         F.count("*").alias("points"),
         F.max("ts").alias("last_ts"),
-        F.max_by("tbsp_free_pages", "ts").alias("free_pages"),
+        F.max_by("free", "ts").alias("free_pages"),
         slope.alias("pages_per_day"),
         F.avg(used).alias("mean_pages"),
         F.avg(_days("ts")).alias("mean_day"),

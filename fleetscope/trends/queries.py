@@ -24,6 +24,17 @@ def table_delta_since_baseline(
     return baseline.report(samples)
 
 
+def table_delta_after_reset(
+    spark: SparkSession, data_dir: str, baseline_time: datetime = BASELINE_TIME
+) -> DataFrame:
+    """Store a baseline and reset it; the report then shows each table's whole counters."""
+    samples = read_input(spark, data_dir, "table_samples")
+    baseline = Baseline(Store.scratch(spark, "baseline"))
+    baseline.capture(samples, before=baseline_time)
+    baseline.reset()
+    return baseline.report(samples)
+
+
 def most_read_tables_since_baseline(
     spark: SparkSession, data_dir: str, baseline_time: datetime = BASELINE_TIME
 ) -> DataFrame:

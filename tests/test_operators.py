@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators import graphs
-from fleetscope.operators.joins import broadcast_if_small, lookup
+from fleetscope.operators.joins import broadcast_if_small, fan_out, lookup
 from fleetscope.operators.ranking import min_before, number_rows, sum_before, top_k
 from fleetscope.operators.series import with_previous
 from tests.support import at, final_plan, settings, tuples
@@ -99,6 +99,15 @@ def test_lookup_matches_nulls_and_refuses_keys_that_would_hash_differently(serie
         lookup(series, series.select(F.col("value").cast("int")), ["value"])
 
 
+def test_fan_out_spreads_a_key_that_is_hot_only_in_its_output(spark, skewed):
+    members = skewed.where("id < 4000").select("key", F.col("id").alias("member"))
+    rights = skewed.where("id < 40").select("key", F.col("id").alias("granted"))
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plain, salted = members.join(rights, "key"), fan_out(members, rights, ["key"], portion=20)
+        assert tuples(salted) == tuples(plain)
+        assert largest_share(salted) < 0.25 < largest_share(plain)
+
+
 def test_a_table_is_broadcast_only_within_the_limit(spark, skewed):
     keys = skewed.select("key").distinct()
     with settings(spark, NO_BROADCAST):

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from xml.etree import ElementTree
 
+from fleetscope.sources.inputs import Selection
 from fleetscope.sources.schemas import STMT_SAMPLE
 from fleetscope.statements import queries
 from fleetscope.statements.capture import SlowStatementLog
@@ -110,5 +111,5 @@ def test_executions_are_found_by_statement_id(spark):
         {**key, "record_id": 2, "record_type": "ACTIVITYSTMT", "executable_id": b"\xcd"},
         {**key, "record_id": 3, "record_type": "ACTIVITY"},
     ]
-    found = find_executions(frame(spark, "monitor_events", rows), executable_ids=["ab"])
+    found = find_executions(frame(spark, "monitor_events", rows), Selection(executable_ids=["ab"]))
     assert tuples(found, "statement_record_id", "activity_record_id") == {(1, 3): 1}

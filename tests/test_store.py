@@ -78,6 +78,17 @@ def test_a_stop_after_the_old_rows_are_gone_loses_nothing(spark, store, table, m
     assert tuples(store.existing_table("rows").read(), *SCHEMA.names) == Counter(ROWS[1:])
 
 
+def test_the_task_output_of_a_killed_application_is_not_adopted(spark, store):
+    table = store.table("rows", Layout(SCHEMA))
+    table.append(spark.createDataFrame(ROWS[:1], SCHEMA).coalesce(1))
+    (stored,) = files_of(table)
+    abandoned = stored.parent / "_temporary" / "0" / "task_202501010000_0001_m_000000"
+    abandoned.mkdir(parents=True)
+    (abandoned / "part-abandoned.parquet").write_bytes(stored.read_bytes())
+    table.append(spark.createDataFrame(ROWS[1:], SCHEMA))
+    assert tuples(table.read()) == Counter(ROWS)
+
+
 def test_a_failure_while_new_rows_are_computed_changes_nothing(spark, table):
     rows = spark.createDataFrame([("a", 1, 11)], SCHEMA)
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
@@ -92,6 +103,12 @@ def test_a_table_is_not_opened_with_other_columns(store, table):
         store.table("rows", Layout(record(strings("part"), bigints("id"))))
 
 
+def test_a_table_of_other_origin_is_left_alone(spark, store):
+    spark.range(3).write.saveAsTable(store.qualified("foreign"))
+    with pytest.raises(ValueError, match="not created by fleetscope"):
+        store.existing_table("foreign")
+
+
 def test_a_sorted_copy_has_files_that_do_not_overlap_and_refuses_other_columns(spark, store):
     target = store.table("copy", Layout(SCHEMA))
     target.append(spark.createDataFrame(ROWS, SCHEMA))
