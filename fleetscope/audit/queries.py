@@ -167,4 +167,4 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, R
 
 def _fates(records: DataFrame, runs: DataFrame, rules: RuleBook) -> DataFrame:
     rules.validate(records.sparkSession)
-    return counts.fates(RunSet.of(runs).select(steps.categorised(records, rules)), rules)
+    return RunSet.of(runs).select(counts.fates(steps.categorised(records, rules), rules))

@@ -32,16 +32,13 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, graph: Sequence[str])
     stride, searched = 1, 0
     while True:
         frontier = found.where(F.col("distance") > searched - stride)
-        landed = (
-            lookup(frontier, hops, [*graph, "node"])
-            .withColumn("node", F.col("target"))
-            .groupBy(*key)
-            .agg((F.min("distance") + stride).alias("distance"))
+        landed = lookup(frontier, hops, [*graph, "node"]).withColumns(
+            {"node": F.col("target"), "distance": F.col("distance") + stride}
         )
-        fresh = checkpoint(lookup(landed, found, key, "left_anti"))
-        found = found.unionByName(fresh)
+        candidates = found.unionByName(landed.drop("target"))
+        found = checkpoint(candidates.groupBy(*key).agg(F.min("distance").alias("distance")))
         searched += stride
-        farthest = fresh.where(F.col("distance") == searched)
+        farthest = found.where(F.col("distance") == searched)
         if farthest.isEmpty():
             return found
         if _can_double(hops, graph):

@@ -11,7 +11,7 @@ from fleetscope.functions.columns import ColumnOrName, or_zero
 from fleetscope.operators.ranking import first_per_group, top_k
 from fleetscope.session import checkpoint
 
-BROADCAST_LIMIT_BYTES = 32 * 2**20
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 _FIELD_OVERHEAD_BYTES = 16
 _PORTION_ROWS = 1000
 

@@ -18,6 +18,11 @@ WITH cells AS (
     FROM cells
     GROUP BY column_name, number, text
     WINDOW col AS (PARTITION BY column_name)
+    UNION ALL BY NAME
+    SELECT 0 AS n, unnest([
+        'hostname', 'record_type', 'appl_id', 'appl_name', 'stmt_text', 'stmt_value_data',
+        'event_id', 'uow_id', 'act_exec_time', 'user_cpu_time'
+    ]) AS column_name
 )
 SELECT
     column_name,

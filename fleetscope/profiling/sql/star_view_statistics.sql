@@ -10,6 +10,8 @@ WITH star AS (
     SELECT 'p_size', p_size, p_size::VARCHAR, count(*) FROM star GROUP BY p_size
     UNION ALL
     SELECT 's_nationkey', s_nationkey, s_nationkey::VARCHAR, count(*) FROM star GROUP BY s_nationkey
+    UNION ALL
+    SELECT unnest(['p_brand', 'p_type', 'p_size', 's_nationkey']), NULL, NULL, 0
 ), placed AS (
     SELECT
         *,

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from fleetscope.functions.columns import ColumnOrName
 from fleetscope.functions.text import or_empty
-from fleetscope.sources.schemas import record, strings
 
 
 def read_delimited(
@@ -52,7 +51,7 @@ def write_lines(
 
     Each line starts with its URL-encoded group and a tab. A file per group would give a large
     fleet countless tiny files and a large group a single writer. There is a subfolder for each
-    value of ``folders``. A line that contains a line feed cannot be represented and is an error.
+    value of ``folders``, which must be plain words. A line that contains a line feed is an error.
     """
     refusal = F.raise_error(F.concat(F.lit("cannot export a line feed in a line of "), group))
     checked = F.when(line.contains("\n"), refusal).otherwise(line)
@@ -65,10 +64,9 @@ def read_lines(
     spark: SparkSession, path: str, group: str, folders: Sequence[str] = ()
 ) -> DataFrame:
     """Read the files of ``write_lines`` back as ``group``, ``folders`` and ``line``."""
-    schema = record(strings("value"), strings(" ".join(folders)))
     parts = F.split("value", "\t", 2)
-    return (
-        spark.read.schema(schema)
-        .text(path, lineSep="\n")
-        .select(F.url_decode(parts[0]).alias(group), *folders, parts[1].alias("line"))
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.url_decode(parts[0]).alias(group),
+        *(F.regexp_extract("_metadata.file_path", f".*/{f}=([^/]*)/", 1).alias(f) for f in folders),
+        parts[1].alias("line"),
     )

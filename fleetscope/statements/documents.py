@@ -62,7 +62,7 @@ def time_breakdown(
 ) -> DataFrame:
     """Break down the time of each poll's most expensive statement, per member and metric.
 
-    The statement is chosen on its counters alone, so only its documents are shuffled and parsed.
+    The statement is chosen on its counters alone, so only its documents are parsed.
     """
     entry = [*POLL, "executable_id"]
     costliest = first_per_group(

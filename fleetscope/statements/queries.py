@@ -94,10 +94,16 @@ def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.trace_summary(read_input(spark, data_dir, "monitor_events"))
 
 
-def activity_lookup(spark: SparkSession, data_dir: str, text_like: str = "%POLICY%") -> DataFrame:
-    """Find the traced executions of statements whose text fits a pattern."""
+def activity_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    text_like: str = "%POLICY%",
+    executable_hex: str | None = None,
+) -> DataFrame:
+    """Find the traced executions of one statement by its id, or else of all that fit a pattern."""
+    by_id = Selection(executable_ids=[executable_hex]) if executable_hex else None
     monitor_events = read_input(spark, data_dir, "monitor_events")
-    return events.find_executions(monitor_events, Selection(text_like=text_like))
+    return events.find_executions(monitor_events, by_id or Selection(text_like=text_like))
 
 
 def capture_slow_statements(spark: SparkSession, data_dir: str) -> DataFrame:
