@@ -59,23 +59,11 @@ def audit_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a restart: stop each run at the phase it has reached, start again, and count."""
-    records, runs, rules = _inputs(spark, data_dir)
-    job = AuditJob(Store.scratch(spark, "audit"), rules)
-    reached = phases.run_state("phases.phase")
-    job.run(records, runs, stop_after=reached)
-    job.phases.record(runs.where(reached == phases.UNKNOWN), phases.UNKNOWN)
-    restart = job.run(records, runs)
-    published = job.warehouse.read().groupBy(*RUN).agg(F.count("*").alias("warehouse_rows"))
-    return restart.join(published, list(RUN), "left").fillna(0)
-
-
 def audit_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all well-formed records, roll back the unfinished runs, and count what is left."""
     records, runs, rules = _inputs(spark, data_dir)
     landing = Layer(Store.scratch(spark, "audit"), rules, "landing")
-    run_set = RunSet.of(runs, phases.run_state("phases.phase").alias("state"))
+    run_set = RunSet.of(runs, phases.run_state().alias("state"))
     landing.add(parse(run_set.select(steps.categorised(records, rules), "suffix").distinct()))
 
     def row_counts(name: str) -> DataFrame:

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.audit.archive import KEEP_DAYS, Archive
 from fleetscope.audit.job import AuditJob, of_instance
+from fleetscope.audit.log import RunLog
+from fleetscope.audit.phases import PhaseLog, update_status_table
 from fleetscope.audit.rules import LAYERS, RuleBook
 from fleetscope.audit.runs import RunSet
 from fleetscope.functions.times import moment
@@ -21,6 +26,7 @@ from fleetscope.history.tables import APPLICATION_TABLES, RETENTION_DAYS, Histor
 from fleetscope.registry import QUERIES, Query
 from fleetscope.session import get_session
 from fleetscope.sources.inputs import Selection, read_input
+from fleetscope.sources.live import LiveDatabase
 from fleetscope.sources.store import Store
 from fleetscope.statements.capture import SlowStatementLog
 from fleetscope.streaming.audit import AuditStream
@@ -44,6 +50,7 @@ _OPTIONS = {
     "--set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE"},
     "--data": {"required": True, "help": "folder with the input tables, as NAME.parquet"},
     "--store": {"required": True, "help": "catalog database for the job's tables"},
+    "--databases": {"type": Path, "required": True, "help": "JSON file; see the README"},
     "--output": {"help": "new folder for the result as Parquet; without it, rows are shown"},
     "--family": {"action": "append", "default": [], "choices": FAMILIES, "help": "default: all"},
     "--host": {"action": "append", "default": [], "help": "default: all"},
@@ -115,17 +122,24 @@ def _query(args: Namespace) -> DataFrame:
             parameters[name] = _PARSERS.get(types[name], str)(text)
         except (KeyError, ValueError):
             args.fail(f"{args.name} does not accept {setting}")
-    return query(get_session(), args.data, **parameters)
+    return query(_session(args), args.data, **parameters)
 
 
 @_command(f"--store --data --family --since --before {_OBJECTS}", schema=APPLICATION_TABLES.schema)
 def _history_collect(args: Namespace) -> None:
     """Add samples to the history."""
     history = History(_store(args), args.family)
-    selection = Selection(args.host, args.since, args.before, args.member, args.schema, args.table)
+    selection = replace(_objects(args), since=args.since, before=args.before)
     history.collect({name: _input(args, name) for name in history.sources}, selection)
 
 
+@_command(f"--store --databases --family --as-of {_OBJECTS}", schema=APPLICATION_TABLES.schema)
+def _history_poll(args: Namespace) -> None:
+    """Read the counters of running databases into the history."""
+    databases = list(map(LiveDatabase.from_mapping, json.loads(args.databases.read_text())))
+    History(_store(args), args.family).collect_live(databases, _as_of(args), _objects(args))
+
+
 @_command("--store --family --output")
 def _history_inventory(args: Namespace) -> DataFrame:
     """Count the history's rows and polls per family, host and day."""
@@ -135,7 +149,7 @@ def _history_inventory(args: Namespace) -> DataFrame:
 @_command("--store --family --as-of --days", days=RETENTION_DAYS)
 def _history_expire(args: Namespace) -> None:
     """Delete the old days of the history."""
-    History(_store(args), args.family).expire((args.as_of or datetime.now()).date(), args.days)
+    History(_store(args), args.family).expire(_as_of(args).date(), args.days)
 
 
 @_command("--store --family")
@@ -159,8 +173,7 @@ def _baseline_capture(args: Namespace) -> None:
 @_command(f"--store --data {_OBJECTS} --output")
 def _baseline_report(args: Namespace) -> DataFrame:
     """Report the growth of table counters since the baseline."""
-    selection = Selection(args.host, member=args.member, schema=args.schema, table=args.table)
-    return Baseline(_store(args)).report(_input(args, "table_samples"), selection)
+    return Baseline(_store(args)).report(_input(args, "table_samples"), _objects(args))
 
 
 @_command("--store")
@@ -193,9 +206,16 @@ def _audit_load(args: Namespace) -> DataFrame:
 @_command("--store --data --server --instance --output")
 def _audit_ledger(args: Namespace) -> DataFrame:
     """Show what the loads have counted per run and category."""
-    job = AuditJob(_store(args), _rules(args))
+    log = RunLog(_store(args))
     runs = of_instance(_input(args, "audit_runs"), args.server, args.instance)
-    return job.log.ledger(runs, job.rules)
+    return log.ledger(runs, _rules(args))
+
+
+@_command("--store --data --output")
+def _audit_status(args: Namespace) -> DataFrame:
+    """Store and show how far the loads have come for each instance."""
+    store = _store(args)
+    return update_status_table(store, PhaseLog(store).per_run(), _input(args, "audit_runs"))
 
 
 @_command("--store --data --server --instance --run-time")
@@ -215,7 +235,7 @@ def _audit_rollback(args: Namespace) -> None:
 @_command("--store --as-of --days", days=KEEP_DAYS)
 def _audit_expire(args: Namespace) -> None:
     """Remove old runs from the audit archive."""
-    Archive(_store(args)).expire(args.as_of or datetime.now(), args.days)
+    Archive(_store(args)).expire(_as_of(args), args.days)
 
 
 @_command(f"{_FEED} --family")
@@ -254,13 +274,25 @@ def _parameters(query: Query) -> list[inspect.Parameter]:
     return list(inspect.signature(query, eval_str=True).parameters.values())[2:]
 
 
+def _session(args: Namespace) -> SparkSession:
+    """A store lives in the metastore, so that its tables outlive this application."""
+    return get_session({"spark.sql.catalogImplementation": "hive"} if "store" in args else None)
+
+
 def _store(args: Namespace) -> Store:
-    """Open the store in the metastore, so that its tables outlive this application."""
-    return Store(get_session({"spark.sql.catalogImplementation": "hive"}), args.store)
+    return Store(_session(args), args.store)
+
+
+def _as_of(args: Namespace) -> datetime:
+    return args.as_of or datetime.now()
+
+
+def _objects(args: Namespace) -> Selection:
+    return Selection(args.host, member=args.member, schema=args.schema, table=args.table)
 
 
 def _input(args: Namespace, name: str) -> DataFrame:
-    return read_input(get_session(), args.data, name)
+    return read_input(_session(args), args.data, name)
 
 
 def _rules(args: Namespace) -> RuleBook:
@@ -277,6 +309,6 @@ def _follow(args: Namespace, **handlers: BatchHandler) -> None:
     running = []
     for table, handler in handlers.items():
         feed = Feed(table, f"{args.inbox}/{table}", f"{args.progress}/{table}", args.interval)
-        running.append(feed.start(get_session(), handler))
+        running.append(feed.start(_session(args), handler))
     while running:
         running = [stream for stream in running if not stream.awaitTermination(1)]

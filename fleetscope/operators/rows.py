@@ -1,4 +1,4 @@
-"""Reshaping rows: removing repeated deliveries, unpacking lists, stacking frames."""
+"""Reshaping rows: removing repeated deliveries, unpacking lists, sorting and stacking."""
 
 from __future__ import annotations
 
@@ -45,6 +45,11 @@ def first_entries(
     )
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort ``rows``. Those that tie, however many, stay divided as their input partitions were."""
+    return rows.withColumn("_part", F.spark_partition_id()).orderBy(*order, "_part").drop("_part")
+
+
 def conformed(rows: DataFrame, schema: StructType) -> list[Column]:
     """Return the columns of ``schema``, cast from those of ``rows`` or null where it has none."""
     present = set(rows.columns)

@@ -14,9 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.arithmetic import quotient, wide
-from fleetscope.operators.joins import lookup
 from fleetscope.operators.ranking import sum_before, top_k
-from fleetscope.operators.rows import stack
 
 _COLUMN = ["column_name"]
 
@@ -77,11 +75,13 @@ def basic_statistics(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Optimizers bound a range by the second values, because the outermost are often placeholders.
     """
-    is_null = F.col("col_value").isNull()
-    ends = stack(
-        top_k(counts, _COLUMN, [is_null, order], 2).withColumn("place", F.col("place") * sign)
-        for sign, order in ((1, F.asc("value")), (-1, F.desc("value")))
-    )
+
+    def outermost(order: Column) -> DataFrame:
+        # The count breaks no tie. Using it stops Spark from planning a second scan without it.
+        return top_k(counts, _COLUMN, [F.col("col_value").isNull(), order, "value_count"], 2)
+
+    highest = outermost(F.desc("value")).withColumn("place", -F.col("place"))
+    ends = outermost(F.asc("value")).union(highest)
     places = {"low_value": 1, "low2key": 2, "high2key": -2, "high_value": -1}
     extremes = ends.groupBy("column_name").agg(
         *(
@@ -110,7 +110,8 @@ def quantiles(counts: DataFrame, n: int = 20) -> DataFrame:
     """
     summed = sum_before(_filled(counts), _COLUMN, ["value"], "value_count", "below")
     sizes = summed.groupBy("column_name").agg(F.sum("value_count").alias("size"))
-    placed = lookup(summed, sizes, _COLUMN).withColumn(
+    # There is one size per profiled column, whatever the size of the table.
+    placed = summed.join(F.broadcast(sizes), _COLUMN).withColumn(
         "rows_at_or_below", F.col("below") + F.col("value_count")
     )
     first = quotient(F.col("below") * n, "size") + 1

@@ -18,7 +18,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the call site of every column expression doubles the time to build wide reports.
+    # One audit load or stream batch compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression slows the building of wide reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from fleetscope.functions.columns import ColumnOrName
 from fleetscope.functions.text import or_empty
+from fleetscope.operators.rows import sort_evenly
 
 
 def read_delimited(
@@ -56,7 +57,7 @@ def write_lines(
     refusal = F.raise_error(F.concat(F.lit("cannot export a line feed in a line of "), group))
     checked = F.when(line.contains("\n"), refusal).otherwise(line)
     text = F.concat_ws("\t", F.url_encode(group), checked)
-    ordered = rows.orderBy(*folders, group, *order).select(text, *folders)
+    ordered = sort_evenly(rows, [*folders, group, *order]).select(text, *folders)
     ordered.write.partitionBy(*folders).text(path)
 
 

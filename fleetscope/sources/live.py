@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,12 @@ class LiveDatabase:
     relations: Mapping[str, Relation] = field(default_factory=dict)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_mapping(cls, described: Mapping[str, Any]) -> LiveDatabase:
+        """Build a database from parsed JSON, whose keys are the fields of these two classes."""
+        relations = {part: Relation(**fields) for part, fields in described["relations"].items()}
+        return cls(**{**described, "relations": relations})
+
     def read(self, spark: SparkSession, relation: Relation) -> DataFrame:
         """Return a whole relation, with its column names in lower case."""
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}

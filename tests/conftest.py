@@ -9,6 +9,9 @@ from fleetscope.sources.store import Store
 from tests.odd_rows import write_odd_tables
 from tests.support import data_dir
 
+# The jobs here are too short to repay the JVM's optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         8,
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={folder}",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # A zone with daylight saving time, on which no result may depend.
             "spark.sql.session.timeZone": "America/New_York",

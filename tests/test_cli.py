@@ -52,6 +52,15 @@ def test_history_from_collection_to_drop(spark, store, run, odd_dir):
     assert not spark.catalog.tableExists(table)
 
 
+def test_an_audit_run_from_load_to_rollback(store, run, odd_dir):
+    options = f"--store {store.database} --data {odd_dir}"
+    instance = f"{options} --server north --instance inst1"
+    assert "resumed" in run(f"audit-load {instance}")
+    assert "|north      |inst1        |ready|2025-02-01" in run(f"audit-status {options}")
+    said = run(f"audit-rollback {instance} --layer warehouse --run-time 2025-02-01")
+    assert said.startswith("warehouse_audit: ")
+
+
 def test_a_stream_works_off_its_inbox_and_ends(spark, store, run, odd_dir, tmp_path):
     samples = read_rows(odd_dir, "db_samples")
     write_parquet(tmp_path / "in" / "db_samples" / "0.parquet", "db_samples", samples)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetscope.operators import graphs
 from fleetscope.operators.joins import broadcast_if_small, fan_out, lookup
 from fleetscope.operators.ranking import min_before, number_rows, sum_before, top_k
+from fleetscope.operators.rows import sort_evenly
 from fleetscope.operators.series import with_previous
 from tests.support import at, final_plan, settings, tuples
 
@@ -78,8 +79,9 @@ def test_previous_sample_bridges_days_and_gaps(series):
         lambda rows: number_rows(rows, ["key"], ["id"], "number"),
         lambda rows: number_rows(rows, ["key"], ["id"], "number", F.shiftright("id", 10)),
         lambda rows: with_previous(rows, ["key"], ["id"]),
+        lambda rows: sort_evenly(rows.select("key"), ["key"]),
     ],
-    ids=["numbered in ranges", "numbered in blocks", "previous sample"],
+    ids=["numbered in ranges", "numbered in blocks", "previous sample", "sorted copies"],
 )
 def test_a_hot_key_is_spread_over_tasks(spark, skewed, operator):
     with settings(spark, SMALL_PARTITIONS):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetscope.history.tables import History
 from fleetscope.sources.delimited import read_delimited, read_lines, write_lines
 from fleetscope.sources.inputs import Selection
-from fleetscope.sources.live import LiveDatabase, Relation, poll
+from fleetscope.sources.live import LiveDatabase, poll
 from fleetscope.sources.schemas import ints, record, strings
 from fleetscope.sources.side_files import attach_large_objects
 from tests.support import at, final_plan, tuples
@@ -71,8 +71,11 @@ def databases(spark):
         if name == "table_samples":
             writer = writer.option("createTableColumnTypes", "TABSCHEMA VARCHAR(8)")
         writer.jdbc(f"{url};create=true", name)
-    relations = {name: Relation(name, split_by="MEMBER", connections=3) for name in tables}
-    return [LiveDatabase(host, url, relations) for host in ("north", "south")]
+    relations = {name: {"name": name, "split_by": "MEMBER", "connections": 3} for name in tables}
+    return [
+        LiveDatabase.from_mapping({"hostname": host, "url": url, "relations": relations})
+        for host in ("north", "south")
+    ]
 
 
 def test_a_poll_is_stamped_split_and_narrowed_by_the_database(spark, databases):

@@ -50,6 +50,27 @@ def test_changes_leave_other_partitions_alone(spark, store):
     assert untouched and untouched <= files_of(table)
 
 
+def test_files_keep_their_sort_order_through_a_rewrite(spark, store):
+    table = store.table("rows", Layout(SCHEMA, ["part"], sort_by=["amount"]))
+    parts = {"part": (F.col("id") % 3).cast("string"), "amount": F.xxhash64("id")}
+    table.append(spark.range(3000).withColumns(parts))
+    table.delete(F.col("id") < 2)
+    assert len(files_of(table)) == 3
+    for path in files_of(table):
+        amounts = pq.read_table(path)["amount"].to_pylist()
+        assert amounts == sorted(amounts)
+
+
+def test_partitions_that_new_rows_cannot_be_in_are_not_read(spark, store):
+    table = store.table("rows", Layout(SCHEMA, ["part"]))
+    table.append(spark.createDataFrame(ROWS, SCHEMA))
+    # This file is corrupted on purpose, so that reading it would fail.
+    next(path for path in files_of(table) if path.parent.name == "part=z").write_text("unreadable")
+    table.append_new(spark.createDataFrame([("a", 7, 70)], SCHEMA), ["part", "id"])
+    table.upsert(spark.createDataFrame([("a", 1, 11)], SCHEMA), ["part", "id"])
+    assert set(tuples(table.read().where("part = 'a'"), "amount")) == {(11,), (None,), (70,)}
+
+
 def test_append_new_and_upsert_match_null_keys(spark, table):
     key = ["part", "id"]
     table.append_new(spark.createDataFrame([(None, 4, -1), (None, 7, 70)], SCHEMA), key)
