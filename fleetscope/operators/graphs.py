@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fleetscope.operators.joins import lookup
 from fleetscope.session import checkpoint
 
-# Hops are doubled in length only while that multiplies their number by no more than this.
-_MAX_GROWTH = 4
+# Doubling the stride may multiply the hops by this much for each pass made at the old stride.
+_GROWTH_PER_PASS = 4
 
 
 def shortest_distances(seeds: DataFrame, edges: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -23,13 +23,13 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, graph: Sequence[str])
     the seeds themselves at distance 0.
 
     The search is breadth-first with a stride that doubles, so a chain of length n takes about
-    log2(n) passes. In a dense graph, where long hops would link all pairs of nodes, the stride
-    stays as it is; such graphs are shallow.
+    log2(n) passes. In a dense graph long hops would link all pairs of nodes, so doubling waits
+    until the passes have cost about as much as it would; such graphs are shallow and end first.
     """
     key = seeds.columns
     hops = checkpoint(edges.select(*graph, F.col("source").alias("node"), "target").distinct())
     found = checkpoint(seeds.distinct().withColumn("distance", F.lit(0)))
-    stride, searched = 1, 0
+    stride, searched, allowed_growth = 1, 0, 0
     while True:
         frontier = found.where(F.col("distance") > searched - stride)
         landed = lookup(frontier, hops, [*graph, "node"]).withColumns(
@@ -41,19 +41,20 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, graph: Sequence[str])
         farthest = found.where(F.col("distance") == searched)
         if farthest.isEmpty():
             return found
-        if _can_double(hops, graph):
-            unfinished = lookup(hops, farthest.select(*graph).distinct(), graph, "left_semi")
-            hops, stride = checkpoint(_doubled(unfinished, graph)), stride * 2
+        unfinished = lookup(hops, farthest.select(*graph).distinct(), graph, "left_semi")
+        allowed_growth += _GROWTH_PER_PASS
+        if _growth(unfinished, graph) <= allowed_growth:
+            hops, stride, allowed_growth = checkpoint(_doubled(unfinished, graph)), stride * 2, 0
 
 
-def _can_double(hops: DataFrame, graph: Sequence[str]) -> bool:
-    """Tell from the degrees of the nodes whether joining ``hops`` to themselves stays small."""
+def _growth(hops: DataFrame, graph: Sequence[str]) -> float:
+    """Tell from the nodes' degrees how many rows per hop a join of ``hops`` to itself gives."""
     ends = hops.select(*graph, F.posexplode(F.array("node", "target")).alias("arrives", "end"))
     degrees = ends.groupBy(*graph, "end").agg(
         F.sum("arrives").alias("arriving"), F.sum(1 - F.col("arrives")).alias("leaving")
     )
     joined_size = F.sum(F.col("arriving").cast("double") * F.col("leaving"))
-    return bool(degrees.agg(joined_size <= F.sum("leaving") * _MAX_GROWTH).first()[0])
+    return degrees.agg(joined_size / F.sum("leaving")).first()[0] or 0.0
 
 
 def _doubled(hops: DataFrame, graph: Sequence[str]) -> DataFrame:

@@ -136,7 +136,8 @@ def _located(locator: str | None, side_file: bytes | None) -> str | None:
 
 
 def _publish(result: Load, category: dict, landed: list[dict]) -> None:
-    fields = duckdb.from_arrow(pa.Table.from_pylist(landed, schema=to_arrow_schema(FIELDS)))
+    connection = duckdb.connect()
+    fields = connection.from_arrow(pa.Table.from_pylist(landed, schema=to_arrow_schema(FIELDS)))
 
     def evaluate(sql: str | None) -> list:
         return [value for (value,) in fields.project(sql or "NULL").fetchall()]

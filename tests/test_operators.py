@@ -143,9 +143,10 @@ def random_edges(nodes, count):
     [
         ({"ring": [(n, (n + 1) % 300) for n in range(300)], "sparse": random_edges(60, 70)}, 20),
         ({"dense": random_edges(200, 2000), "loop": [(0, 0), (1, 0), (0, 1)]}, 8),
+        ({"chain": [(n, n + 1) for n in range(100)], "dense": random_edges(200, 2000)}, 22),
         ({"empty": []}, 3),
     ],
-    ids=["deep", "dense", "empty"],
+    ids=["deep", "dense", "deep beside dense", "empty"],
 )
 def test_distances_equal_breadth_first_search(spark, monkeypatch, shapes, most_checkpoints):
     checkpoint, taken = graphs.checkpoint, []
