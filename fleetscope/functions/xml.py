@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fleetscope.functions.columns import ColumnOrName, as_column
+from fleetscope.functions.columns import ColumnOrName
 
 _ILL_FORMED = "_ill_formed"
 _OPTIONS = {
@@ -18,7 +18,9 @@ _OPTIONS = {
 
 # Spark's parser stops at the end of the root element, so text after it is checked separately.
 _FILLER = r"(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
-_ENDS_WITH_ROOT = rf"(?s)\A{_FILLER}<([^\s/>]++)(?>.*?</\1\s*>){_FILLER}\z"
+_NOT_MARKUP = r"<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>|[^<]++"
+_ENDS_WITH_ROOT = rf"(?s)\A{_FILLER}<([^\s/>]++)(?:{_NOT_MARKUP}|<(?!/\1\s*>))*+</\1\s*>{_FILLER}\z"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def well_formed_content(document: ColumnOrName, schema: StructType) -> Column:
@@ -27,7 +29,7 @@ def well_formed_content(document: ColumnOrName, schema: StructType) -> Column:
     The array is null or empty unless the whole document is well-formed, so the intact beginning
     of a document that was cut off is never mistaken for all of it.
     """
-    document = as_column(document)
+    document = F.regexp_replace(document, _BYTE_ORDER_MARK, "")
     checked = StructType([*schema, StructField(_ILL_FORMED, StringType())])
     parsed = F.array(F.from_xml(document, checked, _OPTIONS))
     intact = F.filter(parsed, lambda content: content[_ILL_FORMED].isNull())

@@ -6,6 +6,8 @@ import re
 from collections import Counter, defaultdict
 from xml.etree import ElementTree
 
+import pytest
+
 from fleetscope.sources.inputs import Selection
 from fleetscope.sources.schemas import STMT_SAMPLE
 from fleetscope.statements import queries
@@ -89,6 +91,22 @@ def test_prologs_prefixes_comments_and_character_data_are_understood(spark):
     assert tuples(arguments, "arg_index", "arg_type", "arg_data") == {(7, None, "<b>A "): 1}
 
 
+@pytest.mark.parametrize(
+    "lead, data, expected",
+    [
+        ("", "<![CDATA[</args>]]>", "</args>"),
+        ("", "a<!-- </args> -->", "a"),
+        ("\N{ZERO WIDTH NO-BREAK SPACE}", "a", "a"),
+    ],
+)
+def test_false_end_tags_and_a_byte_order_mark_are_no_damage(spark, lead, data, expected):
+    tag = "max_coord_stmt_exec_time_arg"
+    document = f"{lead}<args><{tag}><stmt_value_data>{data}</stmt_value_data></{tag}></args>"
+    sample = {"section_type": "D", "max_coord_stmt_exec_time_args": document}
+    arguments = slowest_run_arguments(frame(spark, "stmt_samples", [sample]))
+    assert tuples(arguments, "arg_data") == {(expected,): 1}
+
+
 def test_the_slow_log_keeps_late_arguments_of_its_statements_only(spark, store):
     def events(*rows):
         names = ("record_id", "record_type", "event_id", "stmt_exec_time")
