@@ -16,11 +16,13 @@ from fleetscope.functions.columns import is_true
 from fleetscope.operators.graphs import shortest_distances
 from fleetscope.operators.joins import fan_out, lookup
 from fleetscope.operators.rows import once
+from fleetscope.session import checkpoint
 
 # The values of ``grantee_type``.
 USER, GROUP, ROLE, PUBLIC = "U", "G", "R", "P"
 
 _PRINCIPAL = ("hostname", "grantee_type", "grantee")
+_ROLE = ("hostname", "role")
 _PRIVILEGE = ("privilege", "object_schema", "object_name")
 
 
@@ -32,7 +34,8 @@ def user_authorities(grants: DataFrame) -> DataFrame:
     holders = _to_roles(granted).select("hostname", "authority", F.col("grantee").alias("node"))
     upward = _role_nesting(grants, source="granted_name", target="grantee")
     of_roles = shortest_distances(holders, upward, ["hostname"]).withColumnRenamed("node", "role")
-    held = _held_by_users(grants, granted, of_roles, ["authority"])
+    inherited = fan_out(_role_assignments(grants), of_roles, _ROLE)
+    held = _held_by_users(grants, granted, inherited, ["authority"])
     flags = [
         F.bool_or(way & (F.col("grantee_type") == grantee_type)).alias(f"{prefix}_{name}")
         for prefix, way in (("d", ~F.col("through_role")), ("role", F.col("through_role")))
@@ -52,17 +55,12 @@ def object_privileges(grants: DataFrame) -> DataFrame:
         F.col("object_name"),
         is_true(F.col("grantable") == "Y").alias("is_grantable"),
     )
-    # There are many privileges, so the search runs the other way: down from the roles that
-    # principals hold, picking up the privileges only at the end.
-    assigned = _role_assignments(grants).select("hostname", "role", F.col("role").alias("node"))
-    downward = _role_nesting(grants, source="grantee", target="granted_name")
-    included = shortest_distances(assigned, downward, ["hostname"])
-    of_roles = lookup(
-        included.withColumnRenamed("node", "grantee"), _to_roles(granted), ["hostname", "grantee"]
-    )
+    # There are many privileges, so they are picked up only after the roles have been searched.
+    of_roles = _to_roles(granted).select("hostname", F.col("grantee").alias("role"), *rights)
+    inherited = fan_out(_roles_held(grants, of_roles.select(*_ROLE).distinct()), of_roles, _ROLE)
     is_direct = ~F.col("through_role") & (F.col("grantee_type") == USER)
     return (
-        _held_by_users(grants, granted, of_roles, rights)
+        _held_by_users(grants, granted, inherited, rights)
         .groupBy("hostname", "authid", *_PRIVILEGE)
         .agg(
             F.bool_or(is_direct).alias("is_direct"),
@@ -85,12 +83,40 @@ def authorization_ids(grants: DataFrame) -> DataFrame:
     )
 
 
+def _roles_held(grants: DataFrame, roles: DataFrame) -> DataFrame:
+    """Pair each principal with those of ``roles`` that it holds, itself or through other roles.
+
+    A search keeps a row per start and role passed. So each host is searched from the side that
+    has fewer starts: down from its principals, or up from its ``roles``.
+    """
+    assigned = _role_assignments(grants)
+    principals = assigned.select(*_PRINCIPAL).distinct().select("hostname", F.lit(1).alias("vote"))
+    votes = principals.union(roles.select("hostname", F.lit(-1)))
+    directions = checkpoint(votes.groupBy("hostname").agg((F.sum("vote") > 0).alias("upward")))
+
+    def by_direction(down: DataFrame, up: DataFrame) -> DataFrame:
+        both = down.withColumn("upward", F.lit(False)).union(up.withColumn("upward", F.lit(True)))
+        return lookup(both, directions, ["hostname", "upward"], "left_semi")
+
+    starts = by_direction(
+        assigned.withColumnRenamed("role", "node"),
+        roles.select("hostname", F.lit(ROLE), F.col("role").alias("grantee"), "role"),
+    )
+    edges = by_direction(
+        _role_nesting(grants, source="grantee", target="granted_name"),
+        _role_nesting(grants, source="granted_name", target="grantee"),
+    )
+    reached = shortest_distances(starts, edges, ["hostname"]).withColumnRenamed("node", "role")
+    below = lookup(reached.where(~F.col("upward")), roles, _ROLE, "left_semi")
+    above = reached.where("upward").select(*_ROLE, F.col("grantee").alias("start"))
+    from_above = once(fan_out(assigned, above, _ROLE), _PRINCIPAL, "start")
+    return checkpoint(below.select(*_PRINCIPAL, "role").union(from_above))
+
+
 def _held_by_users(
-    grants: DataFrame, granted: DataFrame, of_roles: DataFrame, rights: Sequence[str]
+    grants: DataFrame, granted: DataFrame, inherited: DataFrame, rights: Sequence[str]
 ) -> DataFrame:
     """Return each user's ``rights`` with the principal they come from and ``through_role``."""
-    role = ["hostname", "role"]
-    inherited = fan_out(_role_assignments(grants), once(of_roles, role, *rights), role)
     of_principals = granted.withColumn("through_role", F.lit(False)).unionByName(
         once(inherited, _PRINCIPAL, *rights).withColumn("through_role", F.lit(True))
     )

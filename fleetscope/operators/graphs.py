@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.operators.joins import lookup
+from fleetscope.operators.joins import fits_broadcast, lookup
+from fleetscope.operators.rows import stack
 from fleetscope.session import checkpoint
 
 # Doubling the stride may multiply the hops by this much for each pass made at the old stride.
@@ -25,11 +26,13 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, graph: Sequence[str])
     The search is breadth-first with a stride that doubles, so a chain of length n takes about
     log2(n) passes. In a dense graph long hops would link all pairs of nodes, so doubling waits
     until the passes have cost about as much as it would; such graphs are shallow and end first.
+    A graph that has ended is set aside, and later passes do not touch it.
     """
     key = seeds.columns
-    hops = checkpoint(edges.select(*graph, F.col("source").alias("node"), "target").distinct())
+    edges = edges.select(*graph, F.col("source").alias("node"), "target")
+    hops = strides = checkpoint(edges.distinct())
     found = checkpoint(seeds.distinct().withColumn("distance", F.lit(0)))
-    stride, searched, allowed_growth = 1, 0, 0
+    stride, searched, allowed_growth, finished = 1, 0, 0, []
     while True:
         frontier = found.where(F.col("distance") > searched - stride)
         landed = lookup(frontier, hops, [*graph, "node"]).withColumns(
@@ -38,23 +41,28 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, graph: Sequence[str])
         candidates = found.unionByName(landed.drop("target"))
         found = checkpoint(candidates.groupBy(*key).agg(F.min("distance").alias("distance")))
         searched += stride
-        farthest = found.where(F.col("distance") == searched)
-        if farthest.isEmpty():
-            return found
-        unfinished = lookup(hops, farthest.select(*graph).distinct(), graph, "left_semi")
+        going = checkpoint(found.where(F.col("distance") == searched).select(*graph).distinct())
+        n_going, is_small = going.agg(F.count("*"), fits_broadcast(graph)).first()
+        if not n_going:
+            return stack([found, *finished])
+        going = F.broadcast(going) if is_small else going
+        finished.append(lookup(found, going, graph, "left_anti"))
+        found, hops = (lookup(rows, going, graph, "left_semi") for rows in (found, strides))
         allowed_growth += _GROWTH_PER_PASS
-        if _growth(unfinished, graph) <= allowed_growth:
-            hops, stride, allowed_growth = checkpoint(_doubled(unfinished, graph)), stride * 2, 0
+        n_hops, n_doubled = count_hops(hops, graph)
+        if n_doubled <= allowed_growth * n_hops:
+            hops = strides = checkpoint(_doubled(hops, graph))
+            stride, allowed_growth = stride * 2, 0
 
 
-def _growth(hops: DataFrame, graph: Sequence[str]) -> float:
-    """Tell from the nodes' degrees how many rows per hop a join of ``hops`` to itself gives."""
+def count_hops(hops: DataFrame, graph: Sequence[str]) -> tuple[int, float]:
+    """Count the ``(node, target)`` hops and, from the degrees, the ways to take two in a row."""
     ends = hops.select(*graph, F.posexplode(F.array("node", "target")).alias("arrives", "end"))
     degrees = ends.groupBy(*graph, "end").agg(
         F.sum("arrives").alias("arriving"), F.sum(1 - F.col("arrives")).alias("leaving")
     )
     joined_size = F.sum(F.col("arriving").cast("double") * F.col("leaving"))
-    return degrees.agg(joined_size / F.sum("leaving")).first()[0] or 0.0
+    return tuple(count or 0 for count in degrees.agg(F.sum("leaving"), joined_size).first())
 
 
 def _doubled(hops: DataFrame, graph: Sequence[str]) -> DataFrame:

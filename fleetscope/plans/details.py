@@ -20,26 +20,35 @@ PREDICATE_ORDER = {"START": 1, "STOP": 2, "SARG": 3}
 _OPERATORS_PER_BLOCK = 4096
 
 
-def cardinalities(operators: DataFrame) -> DataFrame:
-    """Compare each operator's smallest input with its estimated and its actual output.
-
-    An estimate far from the actual count shows where the optimizer was misled.
-    """
-    outputs = (
+def estimated_outputs(operators: DataFrame) -> DataFrame:
+    """Return the ``output_rows`` that other operators expect from each one."""
+    return (
         operators.select(*PLAN, F.inline("streams"))
         .where(F.col("source_id").isNotNull())
         .groupBy(*PLAN, F.col("source_id").alias("operator_id"))
         .agg(_whole(F.max("stream_count")).alias("output_rows"))
     )
+
+
+def actual_rows() -> Column:
+    """Return the rows that an operator really gave, if they were counted."""
     counted = F.filter("actuals", lambda actual: actual.actual_type.startswith("CARDINALITY"))
+    return _whole(F.array_max(counted["actual_value"])).alias("actual_rows")
+
+
+def cardinalities(operators: DataFrame) -> DataFrame:
+    """Compare each operator's smallest input with its estimated and its actual output.
+
+    An estimate far from the actual count shows where the optimizer was misled.
+    """
     inputs = operators.where(F.size("streams") > 0).select(
         *OPERATOR,
         _whole(F.array_min("streams.stream_count")).alias("input_rows"),
-        _whole(F.array_max(counted["actual_value"])).alias("actual_rows"),
+        actual_rows(),
         F.substring(joined(F.sort_array("streams.object_name")), 1, 50).alias("object_names"),
     )
     narrows = F.col("output_rows") <= F.col("input_rows")
-    rated = lookup(inputs, outputs, OPERATOR, "left").withColumns(
+    rated = lookup(inputs, estimated_outputs(operators), OPERATOR, "left").withColumns(
         {
             "estimate_pct": F.when(narrows, _pct_of_input("output_rows")),
             "actual_pct": _pct_of_input("actual_rows"),

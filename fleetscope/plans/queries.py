@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.plans import details, report, tree
+from fleetscope.plans import details, estimates, report, tree
 from fleetscope.sources.inputs import read_input
 
 
@@ -31,3 +31,8 @@ def plan_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_text_report(spark: SparkSession, data_dir: str, latest_only: bool = False) -> DataFrame:
     """Render stored plans as aligned text, with rows, cost and predicates."""
     return report.text_report(read_input(spark, data_dir, "plan_operators"), latest_only)
+
+
+def misestimated_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per table and index how far the row estimates of all plans were from the truth."""
+    return estimates.misestimated_objects(read_input(spark, data_dir, "plan_operators"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.text import pad_left
+from fleetscope.operators.graphs import count_hops
 from fleetscope.operators.joins import lookup
 from fleetscope.session import checkpoint
 from fleetscope.sources.schemas import PLAN
@@ -13,6 +14,7 @@ from fleetscope.sources.schemas import PLAN
 ROOT_OPERATOR = 1
 MAX_DEPTH = 100
 OPERATOR = (*PLAN, "operator_id")
+_SPANS_PER_EDGE = 4
 _REQUESTER = ("hostname", "explain_requester")
 
 
@@ -48,11 +50,13 @@ def walk(operators: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
 def _trails_from_root(operators: DataFrame, max_depth: int) -> DataFrame:
     """Return the plan and, as ``trail``, the operator ids of every path from its root.
 
-    Paths grow by doubling. ``spans`` are the paths of exactly ``length`` steps from any
-    operator. Appending them to all shorter paths from the root finds the next ``length``
-    levels at once, and appending them to each other gives the spans for the next pass. So 100
-    levels take seven joins, and the later ones touch only the few deep plans.
+    ``spans`` are the paths of exactly ``length`` steps from any operator. Appending them to the
+    deepest paths from the root finds the next ``length`` levels at once, and appending them to
+    each other doubles ``length``, so 100 levels take seven joins. Where shared children would
+    multiply the spans, ``length`` stays as it is instead: they never outnumber the edges by more
+    than a fixed factor. The spans of a plan whose walk has ended are dropped.
     """
+    trail, depth = F.col("trail"), F.size("trail") - 1
     feeding = F.filter("streams", lambda s: (s.source_id > 0) & s.object_name.isNull())
     spans = operators.withColumn("child", F.explode(F.array_distinct(feeding["source_id"]))).select(
         *PLAN, F.array("operator_id", "child").alias("trail"), F.lit(False).alias("from_root")
@@ -62,13 +66,23 @@ def _trails_from_root(operators: DataFrame, max_depth: int) -> DataFrame:
             {"trail": F.array(F.lit(ROOT_OPERATOR)), "from_root": F.lit(True)}
         )
     )
-    length = 1
-    while length <= max_depth and not spans.isEmpty():
-        paths = found.unionByName(spans, allowMissingColumns=True)
+    length, searched, most_spans = 1, 0, None
+    while searched < max_depth:
+        ends = trail[0].alias("node"), F.element_at(trail, -1).alias("target")
+        n_spans, n_doubled = count_hops(spans.select(*PLAN, *ends), PLAN)
+        if not n_spans:
+            break
+        most_spans = most_spans or _SPANS_PER_EDGE * n_spans
+        paths, doubles = found.where(depth > searched - length), n_doubled <= most_spans
+        if doubles:
+            paths = paths.unionByName(spans, allowMissingColumns=True)
         longer = checkpoint(_extended(paths, spans, length, max_depth))
-        found = found.unionByName(longer.where("from_root"))
-        spans = longer.where(~F.col("from_root"))
-        length *= 2
+        deepest, searched = longer.where("from_root"), searched + length
+        found = found.unionByName(deepest)
+        if doubles:
+            spans, length = longer.where(~F.col("from_root")), 2 * length
+        going = deepest.where(depth == searched).select(*PLAN).distinct()
+        spans = checkpoint(lookup(spans, going, PLAN, "left_semi"))
     return found.drop("from_root")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import ColumnOrName
 from fleetscope.functions.text import cut, joined
-from fleetscope.operators.joins import lookup
+from fleetscope.operators.joins import fan_out, lookup
 from fleetscope.operators.ranking import number_rows
 from fleetscope.operators.rows import once
 from fleetscope.sources.inputs import Selection
@@ -110,7 +110,7 @@ def find_executions(events: DataFrame, selection: Selection) -> DataFrame:
         cut("appl_name", 20),
         F.length("section_actuals").alias("actuals_bytes"),
     )
-    return statements.join(activities, list(EXECUTION)).select(
+    return fan_out(statements, activities, EXECUTION).select(
         "statement_record_id",
         F.col("record_id").alias("activity_record_id"),
         "hostname",

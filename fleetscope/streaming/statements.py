@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fleetscope.operators.joins import lookup
+from fleetscope.operators.joins import fan_out, lookup
 from fleetscope.session import run_together
 from fleetscope.sources.schemas import (
     CAPTURED_EVENT,
@@ -53,9 +53,12 @@ class SlowStatementStream:
         )
         event = [*CAPTURED_EVENT, "dt"]
         mentioned = batch.select(*CAPTURED_EVENT).dropna().distinct()
-        slow = lookup(self.statements.read().where(days), mentioned, CAPTURED_EVENT, "left_semi")
-        pairs = lookup(
-            self.arguments.read().where(days).withColumnRenamed("record_id", "argument_record_id"),
+        slow, given = (
+            lookup(table.read().where(days), mentioned, CAPTURED_EVENT, "left_semi")
+            for table in (self.statements, self.arguments)
+        )
+        pairs = fan_out(
+            given.withColumnRenamed("record_id", "argument_record_id"),
             slow.withColumnRenamed("record_id", "statement_record_id"),
             event,
         )

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fleetscope.session import checkpoint
 from fleetscope.sources.schemas import INPUT_SCHEMAS
 
 START = datetime(2025, 1, 10)
@@ -88,6 +90,19 @@ def final_plan(result: DataFrame) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+def checkpoint_sizes(monkeypatch, *modules: ModuleType) -> list[int]:
+    """Return a list that receives the row count of every checkpoint that ``modules`` take."""
+    sizes = []
+
+    def counted(rows: DataFrame) -> DataFrame:
+        sizes.append((kept := checkpoint(rows)).count())
+        return kept
+
+    for module in modules:
+        monkeypatch.setattr(module, "checkpoint", counted)
+    return sizes
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from fleetscope.plans import queries, report, tree
-from tests.support import at, frame, tuples
+from tests.support import at, checkpoint_sizes, frame, tuples
 
 PLAN = {"hostname": "h", "explain_requester": "ANN", "explain_time": at()}
 
@@ -25,6 +25,15 @@ def test_a_walk_ends_at_the_depth_limit(spark):
     assert sorted(tuples(tree.walk(chain, 2), "path")) == [("001",), ("001/002",), ("001/002/003",)]
 
 
+def test_shared_children_cut_off_from_the_root_are_not_multiplied(spark, monkeypatch):
+    chain = [operator(n, "X", (n + 1, 1)) for n in range(1, 20)]
+    ladder = [operator(n, "X", (n // 2 * 2 + 2, 1), (n // 2 * 2 + 3, 1)) for n in range(100, 140)]
+    sizes = checkpoint_sizes(monkeypatch, tree)
+    walked = tree.walk(frame(spark, "plan_operators", chain + ladder))
+    assert tuples(walked, "operator_id", "depth") == {(depth + 1, depth): 1 for depth in range(20)}
+    assert max(sizes) < 5 * (len(chain) + 2 * len(ladder))
+
+
 def test_a_plan_is_rendered_as_an_aligned_table_with_its_predicates(spark):
     operators = [
         operator(1, "RETURN", (2, 10), total_cost=120.9),
