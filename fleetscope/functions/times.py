@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import ColumnOrName, as_column
 
+SECONDS_PER_HOUR = 3600
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
@@ -28,9 +29,25 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
-def hour_of(time: ColumnOrName) -> Column:
-    """Return the start of the clock hour that holds ``time``."""
-    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+def period_start(time: ColumnOrName, seconds: Column | int) -> Column:
+    """Return the start of the period that holds ``time``; periods of ``seconds`` run from 1970."""
+    length = F.lit(seconds).cast("bigint") * MICROS_PER_SECOND
+    elapsed = F.pmod(micros_between(moment(datetime(1970, 1, 1)), time), length)
+    return as_column(time) - F.expr("INTERVAL '0.000001' SECOND") * elapsed
+
+
+def dotted_text(time: ColumnOrName) -> Column:
+    """Return ``time`` as the databases write it: ``yyyy-MM-dd-HH.mm.ss.SSSSSS``."""
+    text = as_column(time).cast("string")
+    fraction = F.rpad(F.substring(text, 21, 6), 6, "0")
+    return F.concat(F.translate(F.substring(text, 1, 19), " :", "-."), F.lit("."), fraction)
+
+
+def from_dotted_text(text: Column) -> Column:
+    """Read a time as ``dotted_text`` writes it, the fraction being optional; null if it is none."""
+    dotted = r"\A(\d{4}-\d\d-\d\d)-(\d\d)\.(\d\d)\.(\d\d(?:\.\d{1,6})?)\z"
+    iso = F.when(text.rlike(dotted), F.regexp_replace(text, dotted, "$1 $2:$3:$4"))
+    return iso.try_cast("timestamp_ntz")
 
 
 def clock_text(time: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import or_zero, translate_code
+from fleetscope.history import reports
 from fleetscope.history.tables import RETENTION_DAYS, History
 from fleetscope.session import checkpoint
 from fleetscope.sources.inputs import read_input
@@ -109,6 +110,18 @@ def history_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def history_table_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the table counters, then report from the history what happened to each per day."""
+    return reports.table_activity(_collected(spark, data_dir, "tables"))
+
+
+def history_database_health(
+    spark: SparkSession, data_dir: str, short_s: int = 1800, long_s: int = 86400
+) -> DataFrame:
+    """Collect the database counters, then report each host's health over short and long periods."""
+    return reports.database_health(_collected(spark, data_dir, "database"), [short_s, long_s])
+
+
 def _collected(spark: SparkSession, data_dir: str, *families: str) -> History:
     history = History(Store.scratch(spark, "history"), families)
     history.collect({name: read_input(spark, data_dir, name) for name in history.sources})

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from fleetscope.functions.times import day_of
 from fleetscope.history.families import FAMILIES, ORIGIN, Family, families_named
 from fleetscope.operators.rows import stack
-from fleetscope.session import checkpoint, run_together
+from fleetscope.session import run_together
 from fleetscope.sources.inputs import Selection
-from fleetscope.sources.live import LiveDatabase, poll
+from fleetscope.sources.live import Fleet, poll
 from fleetscope.sources.store import Store, partitions_among
 
 RETENTION_DAYS = 32
@@ -66,42 +66,34 @@ class History:
         run_together(self.store.spark, [partial(collect_family, family) for family in fed])
 
     def collect_live(
-        self,
-        databases: Sequence[LiveDatabase],
-        at: datetime,
-        selection: Selection = APPLICATION_TABLES,
+        self, fleet: Fleet, at: datetime, selection: Selection = APPLICATION_TABLES
     ) -> None:
         """Poll running databases and collect the result as their samples for the time ``at``.
 
         Each database is read once, so that all families show the same moment.
         """
-        spark = self.store.spark
-
-        def collect_source(source: str) -> None:
-            samples = checkpoint(poll(spark, databases, source, at, selection))
-            self.collect({source: samples}, selection)
-
-        run_together(spark, [partial(collect_source, source) for source in self.sources])
+        for source in self.sources:
+            poll_one = partial(poll, self.store.spark, source=source, at=at, selection=selection)
+            for _, samples in fleet.read(source, poll_one):
+                self.collect({source: samples}, selection)
 
     def read(self, family: str) -> DataFrame:
         """Return the history of one family."""
         return self.tables[family].read().select(*FAMILIES[family].schema.names)
 
+    def by_origin(self, family: str) -> DataFrame:
+        """Like ``read``, with the whole, uncut key of each row's sample."""
+        stored = self.tables[family].read()
+        key = stored.schema[ORIGIN].dataType.names
+        return stored.drop(*key).select("*", f"{ORIGIN}.*").drop(ORIGIN)
+
     def without_text(self, family: str) -> DataFrame:
         """Return the statement or activity history without statement text."""
         return self.store.spark.table(self.store.qualified(_view_name(family)))
 
     def inventory(self) -> DataFrame:
         """Count the stored rows and polls per family, host and day."""
-        stamps = stack(
-            table.read().select(F.lit(name).alias("family"), "hostname", "dt", "ts")
-            for name, table in self.tables.items()
-        )
-        return stamps.groupBy("family", "hostname", "dt").agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("ts").alias("polls"),
-            F.max("ts").alias("latest_ts"),
-        )
+        return count_polls({name: table.read() for name, table in self.tables.items()})
 
     def expire(self, as_of: date, days: int = RETENTION_DAYS) -> None:
         """Drop the days more than ``days`` before ``as_of``. No row is read or rewritten."""
@@ -127,5 +119,18 @@ class History:
         return [family for family in self.families if "stmt_text" in family.columns.names]
 
 
+def count_polls(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count rows and polls per host and day in each of ``tables``, whose key is its ``family``."""
+    stamps = stack(
+        rows.select(F.lit(name).alias("family"), "hostname", "dt", "ts")
+        for name, rows in tables.items()
+    )
+    return stamps.groupBy("family", "hostname", "dt").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("ts").alias("polls"),
+        F.max("ts").alias("latest_ts"),
+    )
+
+
 def _view_name(family: str) -> str:
     return f"history_{family}_without_text"

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.times import day_of, moment
+from fleetscope.loading.files import export_table
 from fleetscope.loading.latest import LatestCounters
-from fleetscope.loading.loads import copy_sorted, load_unique
+from fleetscope.loading.loads import LOAD_ID, copy_sorted, load_unique
+from fleetscope.operators.rows import stack
+from fleetscope.session import run_together, scratch_folder
 from fleetscope.sources import schemas
 from fleetscope.sources.inputs import read_input
+from fleetscope.sources.quoted import file_lines, quoted_records
 from fleetscope.sources.store import Layout, Store
 from fleetscope.statements.events import TRACE_METRICS, TRACED_METRICS, of_type
 
@@ -36,18 +41,31 @@ def load_with_duplicate_rejects(spark: SparkSession, data_dir: str) -> DataFrame
     shown = ["record_id", *schemas.EXECUTION, "time_completed", "act_exec_time"]
     columns = schemas.part_of(schemas.MONITOR_EVENTS, *dict.fromkeys([*shown, *TRACE_METRICS]))
     store = Store.scratch(spark, "unique_load")
-    target = store.table("executions", Layout(columns))
+    marked = schemas.record(columns, schemas.strings(LOAD_ID))
+    target = store.table("executions", Layout(marked))
     exceptions = store.table(
-        "execution_exceptions", Layout(schemas.record(columns, schemas.strings("reason")))
+        "execution_exceptions", Layout(schemas.record(marked, schemas.strings("reason")))
     )
     executions = of_type(read_input(spark, data_dir, "monitor_events"), TRACED_METRICS)
-    load_unique(
-        executions.select(*columns.names), target, exceptions, schemas.EXECUTION, ["record_id"]
-    )
+    rows = executions.select(*columns.names)
+    load_unique(rows, target, exceptions, schemas.EXECUTION, ["record_id"], load_id=data_dir)
     accepted = target.read().select(*shown, F.lit("accepted").alias("outcome"))
     return accepted.union(exceptions.read().select(*shown, "reason"))
 
 
+def table_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the monitor events and statement samples to gzipped files, and list the records."""
+    folder = scratch_folder(spark, "exports")
+
+    def exported(name: str) -> DataFrame:
+        export = export_table(read_input(spark, data_dir, name), folder, name)
+        records = quoted_records(file_lines(spark, export.files))
+        return records.select(F.lit(name).alias("table_name"), "record_text")
+
+    tables = ("monitor_events", "stmt_samples")
+    return stack(run_together(spark, [partial(exported, name) for name in tables]))
+
+
 def upsert_latest_table_counters(
     spark: SparkSession, data_dir: str, split_at: datetime = SECOND_LOAD_FROM
 ) -> DataFrame:

@@ -1,37 +1,99 @@
-"""Delimited text files: typed reading of quoted files, and unquoted exports for comparison."""
+"""Delimited text files: typed, quoted records, and unquoted exports for comparison."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    AtomicType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from fleetscope.functions.columns import ColumnOrName
 from fleetscope.functions.text import or_empty
+from fleetscope.functions.times import dotted_text, from_dotted_text
 from fleetscope.operators.rows import sort_evenly
+from fleetscope.sources.quoted import file_lines, quoted_records
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a row is written as a record, and read from one.
+
+    A null is an empty field and an integer stands bare. All else is quoted, with inner quotes
+    doubled: a time as ``yyyy-MM-dd-HH.mm.ss.SSSSSS``, binary in hex. On reading, quotes are
+    optional wherever they are not needed.
+    """
+
+    separator: str = ","
+    quote: str = '"'
+
+    def record_text(self, schema: StructType) -> Column:
+        """Return the record for a row with the flat columns of ``schema``."""
+        return delimited_line(list(map(self._field_text, schema)), self.separator)
+
+    def split(self, text: Column) -> Column:
+        """Return the fields of a record without their quotes; null if the quoting is broken."""
+        separator, quote = (rf"\x{{{ord(mark):x}}}" for mark in (self.separator, self.quote))
+        field = f"(?:{quote}[^{quote}]*+{quote})++|[^{separator}{quote}]*+"
+        led = F.concat(F.lit(self.separator), text)
+        pieces = F.regexp_extract_all(led, F.lit(f"{separator}({field})"), 1)
+        is_sound = led.rlike(rf"\A(?:{separator}(?>{field}))++\z")
+        return F.when(is_sound, F.transform(pieces, lambda piece: self._unquoted(piece)))
+
+    def _field_text(self, field: StructField) -> Column:
+        value, quote = F.col("`" + field.name.replace("`", "``") + "`"), F.lit(self.quote)
+        match field.dataType:
+            case IntegralType():
+                return value.cast("string")
+            case TimestampNTZType():
+                text = dotted_text(value)
+            case BinaryType():
+                text = F.hex(value)
+            case AtomicType():
+                text = F.replace(value.cast("string"), quote, F.lit(2 * self.quote))
+            case _:
+                raise TypeError(f"{field.name} is nested; only flat tables can be delimited")
+        return F.concat(quote, text, quote)
+
+    def _unquoted(self, piece: Column) -> Column:
+        inner = F.substring(piece, 2, F.length(piece) - 2)
+        single = F.replace(inner, F.lit(2 * self.quote), F.lit(self.quote))
+        return F.when(piece.startswith(self.quote), single).when(piece != "", piece)
+
+
+COMMAS = Dialect()
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: StructType, separator: str = ","
+    spark: SparkSession, path: str, schema: StructType, dialect: Dialect = COMMAS
 ) -> DataFrame:
-    """Read quoted, delimited files by ``schema``, failing on a record that does not fit it.
+    """Return ``path``, ``file_offset`` and the typed ``row`` of each record in the files.
 
-    Quotes outrank line ends and are doubled inside a field. An empty field is null and a pair
-    of quotes the empty string. Spark reads each such file in one task, so keep files moderate.
+    For a record that does not fit ``schema``, ``row`` is null and ``record_text`` is given
+    instead. Quotes outrank line ends, and one large file is still read by many tasks.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        sep=separator,
-        escape='"',
-        multiLine=True,
-        lineSep="\n",
-        mode="FAILFAST",
-        # By default the empty string is the marker for null; no real value equals this one.
-        nullValue=uuid.uuid4().hex,
+    records = quoted_records(file_lines(spark, path), dialect.quote)
+    # Exploding one value keeps the optimizer from computing it again for every column.
+    split = records.withColumn("texts", F.explode(F.array(dialect.split(F.col("record_text")))))
+    values = (_typed(F.get("texts", at), f.dataType).alias(f.name) for at, f in enumerate(schema))
+    typed = split.withColumn("row", F.explode(F.array(F.struct(*values))))
+    row, names = F.col("row"), enumerate(schema.names)
+    lost = F.array(*(F.get("texts", at).isNotNull() & row[name].isNull() for at, name in names))
+    fits = (F.size("texts") == len(schema)) & ~F.array_contains(lost, True)
+    return typed.select(
+        "path",
+        "file_offset",
+        F.when(fits, None).otherwise(F.col("record_text")).alias("record_text"),
+        F.when(fits, row).alias("row"),
     )
 
 
@@ -48,17 +110,29 @@ def write_lines(
     order: Sequence[ColumnOrName],
     folders: Sequence[str] = (),
 ) -> None:
-    """Write text files to the new folder ``path``, sorted by ``group`` and then ``order``.
+    """Write ``grouped_lines`` as text files to the new folder ``path``.
+
+    There is a subfolder for each value of ``folders``, which must be plain words.
+    """
+    grouped_lines(rows, group, line, order, folders).write.partitionBy(*folders).text(path)
+
+
+def grouped_lines(
+    rows: DataFrame,
+    group: str,
+    line: Column,
+    order: Sequence[ColumnOrName],
+    folders: Sequence[str] = (),
+) -> DataFrame:
+    """Return ``line`` and ``folders``, sorted by ``folders``, ``group`` and then ``order``.
 
     Each line starts with its URL-encoded group and a tab. A file per group would give a large
-    fleet countless tiny files and a large group a single writer. There is a subfolder for each
-    value of ``folders``, which must be plain words. A line that contains a line feed is an error.
+    fleet countless tiny files and a large group a single writer. A line feed in a line is an error.
     """
     refusal = F.raise_error(F.concat(F.lit("cannot export a line feed in a line of "), group))
     checked = F.when(line.contains("\n"), refusal).otherwise(line)
-    text = F.concat_ws("\t", F.url_encode(group), checked)
-    ordered = sort_evenly(rows, [*folders, group, *order]).select(text, *folders)
-    ordered.write.partitionBy(*folders).text(path)
+    text = F.concat_ws("\t", F.url_encode(group), checked).alias("line")
+    return sort_evenly(rows, [*folders, group, *order]).select(text, *folders)
 
 
 def read_lines(
@@ -71,3 +145,13 @@ def read_lines(
         *(F.regexp_extract("_metadata.file_path", f".*/{f}=([^/]*)/", 1).alias(f) for f in folders),
         parts[1].alias("line"),
     )
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    match data_type:
+        case TimestampNTZType():
+            return F.coalesce(from_dotted_text(text), text.try_cast(data_type))
+        case BinaryType():
+            return F.when(F.octet_length(text) % 2 == 0, F.unhex(text))
+        case _:
+            return text.try_cast(data_type)

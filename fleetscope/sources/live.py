@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType, TimestampType
 
 from fleetscope.functions.times import moment
 from fleetscope.operators.rows import conformed, stack
+from fleetscope.session import checkpoint, run_together
+from fleetscope.sources import schemas
 from fleetscope.sources.inputs import EVERYTHING, Selection
-from fleetscope.sources.schemas import DB_SAMPLE, INPUT_SCHEMAS
+from fleetscope.sources.schemas import DB_SAMPLE, INPUT_SCHEMAS, record, strings
+from fleetscope.sources.store import Layout, Store
+
+_DATABASES_PER_GROUP = 32
+_FAILURES = Layout(
+    record(strings("hostname purpose error"), schemas.fields(TimestampType(), "logged_at"))
+)
 
 
 @dataclass(frozen=True)
@@ -67,25 +78,67 @@ class LiveDatabase:
         return rows.toDF(*(name.lower() for name in rows.columns))
 
 
+class Fleet:
+    """Running databases that are read in groups of bounded size, so plans do not grow with them.
+
+    A database that cannot be read is noted in the store's ``live_read_failures``, and in
+    ``failed_hosts``; the others are read all the same.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        databases: Sequence[LiveDatabase],
+        group_size: int = _DATABASES_PER_GROUP,
+    ):
+        self.spark = store.spark
+        self.databases = databases
+        self.group_size = group_size
+        self.failures = store.table("live_read_failures", _FAILURES)
+        self.failed_hosts: set[str] = set()
+
+    def read(
+        self, purpose: str, rows_of: Callable[[LiveDatabase], DataFrame]
+    ) -> Iterator[tuple[list[str], DataFrame]]:
+        """Yield each group's hosts and rows. A database is read once, wholly or not at all."""
+
+        def attempt(database: LiveDatabase) -> DataFrame | str:
+            try:
+                return checkpoint(rows_of(database))
+            except (PySparkException, Py4JJavaError) as error:
+                # The address may hold a password.
+                return str(error).partition("\n\tat ")[0].replace(database.url, "<url>")
+
+        for first in range(0, len(self.databases), self.group_size):
+            group = self.databases[first : first + self.group_size]
+            outcomes = run_together(self.spark, [partial(attempt, one) for one in group])
+            by_host = [(database.hostname, got) for database, got in zip(group, outcomes)]
+            if errors := {host: got for host, got in by_host if isinstance(got, str)}:
+                self._note(purpose, errors)
+            if read := [(host, got) for host, got in by_host if host not in errors]:
+                yield [host for host, _ in read], stack(rows for _, rows in read)
+
+    def _note(self, purpose: str, errors: Mapping[str, str]) -> None:
+        self.failed_hosts |= errors.keys()
+        noted = self.spark.createDataFrame(list(errors.items()), "hostname string, error string")
+        stamp = {"purpose": F.lit(purpose), "logged_at": F.current_timestamp()}
+        self.failures.append(noted.withColumns(stamp))
+
+
 def poll(
     spark: SparkSession,
-    databases: Sequence[LiveDatabase],
+    database: LiveDatabase,
     source: str,
     at: datetime,
     selection: Selection = EVERYTHING,
 ) -> DataFrame:
-    """Read the counters of ``databases`` as rows of the sample table ``source``.
+    """Read the counters of ``database`` as rows of the sample table ``source``.
 
     Rows that name no host or time are stamped with the database's host and with ``at``. Other
-    columns that a database lacks are null. Counters move, so checkpoint or store the result
-    before using it more than once.
+    columns that it lacks are null. Counters move, so checkpoint or store the result before using
+    it more than once.
     """
-    return stack(_poll_one(spark, database, source, at, selection) for database in databases)
 
-
-def _poll_one(
-    spark: SparkSession, database: LiveDatabase, source: str, at: datetime, selection: Selection
-) -> DataFrame:
     def stamped(part: str) -> DataFrame:
         rows = database.read(spark, database.relations[part])
         stamp = {"hostname": F.lit(database.hostname), "ts": moment(at), "received_at": moment(at)}

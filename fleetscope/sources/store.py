@@ -47,6 +47,7 @@ class Layout:
     compression: str = "snappy"
     compact: bool = True
     spread_by: Sequence[str] = ()
+    file_format: str = "parquet"
 
 
 @dataclass(frozen=True)
@@ -234,7 +235,7 @@ class Table:
         layout = self.layout
         partition_by = ", ".join(map(_identifier, layout.partition_by))
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({layout.schema.toDDL()}) USING parquet "
+            f"CREATE TABLE {self.name} ({layout.schema.toDDL()}) USING {layout.file_format} "
             f"OPTIONS (compression '{layout.compression}', partitionOverwriteMode 'dynamic') "
             f"TBLPROPERTIES ('{_OWN}' = 'true') "
             + (f"PARTITIONED BY ({partition_by})" if partition_by else "")

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructField, StructType
 
 from fleetscope.functions.columns import is_true
 from fleetscope.functions.counters import wrapped_delta
-from fleetscope.functions.times import day_of
+from fleetscope.functions.times import SECONDS_PER_HOUR, day_of, period_start
+from fleetscope.operators.joins import broadcast_if_small, lookup
 from fleetscope.operators.ranking import first_per_group, min_before
 from fleetscope.operators.series import with_previous
 from fleetscope.session import checkpoint
@@ -26,8 +27,9 @@ from fleetscope.sources.schemas import (
     times,
 )
 from fleetscope.sources.store import Layout, Store, partitions_among
-from fleetscope.trends.intervals import TIME_SPENT, hourly_time_spent, time_spent
+from fleetscope.trends.intervals import TIME_SPENT, time_spent, time_spent_per_period
 
+_PERIOD = ("hostname", "window_start")
 _TIME_SPENT_FIELDS = bigints(" ".join(TIME_SPENT))
 
 
@@ -35,15 +37,20 @@ def _by_day(*groups: Iterable[StructField]) -> Layout:
     return Layout(record(*groups, dates("dt")), partition_by=["dt"], sort_by=["hostname"])
 
 
-def _days_of(batch: DataFrame) -> Column:
-    return partitions_among(batch.select(day_of("ts").alias("dt")), ["dt"])
+def _days_of(batch: DataFrame, time: str = "ts") -> Column:
+    return partitions_among(batch.select(day_of(time).alias("dt")), ["dt"])
+
+
+def _touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(stored, broadcast_if_small(batch.select(*keys).distinct()), keys, "left_semi")
 
 
 class LastSamples:
     """Remembers the last sample of every series across batches and restarts.
 
-    The table has one version per batch. A batch reads the version before its own, so offering
-    it again starts from the same memory.
+    A batch looks up only its own series, and writes only those that it advances, as a partition
+    of its own. It reads the partitions before that one, so offering it again starts from the
+    same memory. After ``fold_after`` batches those are folded into one.
     """
 
     def __init__(
@@ -53,8 +60,9 @@ class LastSamples:
         source: StructType,
         keys: Sequence[str],
         counters: Sequence[str],
+        fold_after: int = 16,
     ):
-        self.keys, self.counters = keys, counters
+        self.keys, self.counters, self.fold_after = keys, counters, fold_after
         self.columns = [*keys, "ts", *counters]
         layout = Layout(
             record(part_of(source, *self.columns), bigints("batch_id")),
@@ -69,26 +77,36 @@ class LastSamples:
         A sample is late if a later one of its series arrived before it. It then has no
         previous sample and is not the previous sample of any other.
         """
-        versions = sorted(int(partition["batch_id"]) for partition in self.table.partitions())
-        *outdated, remembered = [-1, *(version for version in versions if version < batch_id)]
-        samples = checkpoint(self._with_lateness(batch, remembered))
+        self._fold(batch_id)
+        samples = checkpoint(self._with_lateness(batch, batch_id))
 
-        last = first_per_group(samples, self.keys, [F.desc("ts")])
-        self.table.overwrite(self.table.conform(last.withColumn("batch_id", F.lit(batch_id))))
-        self.table.drop_partitions({"batch_id": str(version)} for version in outdated)
+        advanced = first_per_group(samples, self.keys, [F.desc("ts")]).where("is_new")
+        self.table.overwrite(self.table.conform(advanced.withColumn("batch_id", F.lit(batch_id))))
 
         in_order = with_previous(samples.where(~F.col("is_late")), self.keys, self.counters)
         paired = in_order.unionByName(samples.where("is_late"), allowMissingColumns=True)
         return paired.where("is_new").drop("is_new")
 
-    def _with_lateness(self, batch: DataFrame, remembered: int) -> DataFrame:
+    def _fold(self, batch_id: int) -> None:
+        """Move what is still current in the old partitions to the newest, then drop them."""
+        numbers = sorted(int(partition["batch_id"]) for partition in self.table.partitions())
+        if len(settled := [number for number in numbers if number < batch_id]) < self.fold_after:
+            return
+        *older, newest = settled
+        remembered = self.table.read().where(F.col("batch_id") <= newest)
+        current = first_per_group(remembered, self.keys, [F.desc("ts"), F.desc("batch_id")])
+        moved = current.where(F.col("batch_id") < newest).withColumn("batch_id", F.lit(newest))
+        self.table.append(self.table.conform(moved))
+        self.table.drop_partitions({"batch_id": str(number)} for number in older)
+
+    def _with_lateness(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge the batch with the remembered samples, which count as having arrived first."""
 
         def arrivals(rows: DataFrame, is_new: bool, received_at: str) -> DataFrame:
             arrival = F.struct(F.lit(is_new).alias("is_new"), F.col(received_at).alias("time"))
             return rows.select(*self.columns, arrival.alias("arrival"))
 
-        memory = self.table.read().where(F.col("batch_id") == remembered)
+        memory = _touched(self.table.read().where(F.col("batch_id") < batch_id), batch, self.keys)
         merged = first_per_group(
             arrivals(batch, True, "received_at").unionByName(arrivals(memory, False, "ts")),
             [*self.keys, "ts"],
@@ -138,9 +156,10 @@ class TableDeltaStream:
 
 
 class WaitSummaryStream:
-    """Keeps the table ``wait_summary``, per host and hour, up to date with database samples."""
+    """Keeps the table ``wait_summary``, per host and period, up to date with database samples."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, interval_s: int = SECONDS_PER_HOUR):
+        self.interval_s = interval_s
         source = schemas.DB_SAMPLES
         self.memory = LastSamples(
             store, "wait_summary_memory", source, schemas.MEMBER, list(TIME_SPENT.values())
@@ -160,13 +179,17 @@ class WaitSummaryStream:
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the intervals that one batch closes, and sum up their days afresh."""
-        day, days = day_of("ts").alias("dt"), _days_of(batch)
+        """Store the intervals that one batch closes, and sum up afresh the periods it touches."""
+        start = period_start("ts", self.interval_s)
+        batch, day = batch.withColumn("window_start", start), day_of(start).alias("dt")
+        days = _days_of(batch, "window_start")
         closed = self.memory.pair(batch, batch_id).where(F.col("previous").isNotNull())
         self.intervals.append_new(closed.select(*DB_SAMPLE, *time_spent(), day), DB_SAMPLE, days)
-        hours = hourly_time_spent(self.intervals.read().where(days))
-        self.summary.overwrite(hours.withColumn("dt", day_of("window_start")))
+
+        nearby = self.intervals.read().where(days).withColumn("window_start", start)
+        periods = time_spent_per_period(_touched(nearby, batch, _PERIOD), self.interval_s)
+        self.summary.upsert(checkpoint(periods.withColumn("dt", day_of("window_start"))), _PERIOD)
 
     def read(self) -> DataFrame:
-        """Return the summary so far, the hours still open included."""
+        """Return the summary so far, the periods still open included."""
         return self.summary.read().drop("dt")

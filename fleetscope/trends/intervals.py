@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from fleetscope.functions.arithmetic import ratio, whole_percent
 from fleetscope.functions.columns import is_true
 from fleetscope.functions.counters import increase, wrapped_delta
-from fleetscope.functions.times import MICROS_PER_SECOND, hour_of, micros_between
+from fleetscope.functions.times import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_HOUR,
+    micros_between,
+    period_start,
+)
 from fleetscope.operators.rows import once
 from fleetscope.operators.series import with_previous
 from fleetscope.sources.schemas import DB_SAMPLE, MEMBER, TABLE_COUNTERS, TABLE_OBJECT, TABLE_SAMPLE
@@ -63,10 +68,10 @@ def throughput(samples: DataFrame) -> DataFrame:
     )
 
 
-def wait_summary(samples: DataFrame) -> DataFrame:
-    """Summarise per host and hour where the time went: clients, waits or compiling."""
+def wait_summary(samples: DataFrame, interval_s: int = SECONDS_PER_HOUR) -> DataFrame:
+    """Summarise per host and period where the time went: clients, waits or compiling."""
     spent = _intervals(samples, *TIME_SPENT.values()).select(*DB_SAMPLE, *time_spent())
-    return hourly_time_spent(spent).withColumns(
+    return time_spent_per_period(spent, interval_s).withColumns(
         {
             "pool_read_pct": whole_percent("pool_read_ms", "wait_ms"),
             "log_disk_pct": whole_percent("log_disk_ms", "wait_ms"),
@@ -84,10 +89,10 @@ def time_spent() -> list[Column]:
     ]
 
 
-def hourly_time_spent(spent: DataFrame) -> DataFrame:
-    """Add up the columns of ``time_spent`` per host and clock hour."""
+def time_spent_per_period(spent: DataFrame, interval_s: int) -> DataFrame:
+    """Add up the columns of ``time_spent`` per host and period of ``interval_s`` seconds."""
     return (
-        spent.groupBy("hostname", hour_of("ts").alias("window_start"))
+        spent.groupBy("hostname", period_start("ts", interval_s).alias("window_start"))
         .agg(F.count("*").alias("intervals"), *(F.try_sum(name).alias(name) for name in TIME_SPENT))
         .withColumn("wait_pct", whole_percent("wait_ms", "request_ms"))
     )

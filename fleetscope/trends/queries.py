@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope.functions.times import SECONDS_PER_HOUR
 from fleetscope.sources.inputs import read_input
 from fleetscope.sources.store import Store
 from fleetscope.trends import daily, forecast, intervals
@@ -54,9 +55,11 @@ def throughput_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.throughput(read_input(spark, data_dir, "db_samples"))
 
 
-def interval_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise per host and hour where the time went."""
-    return intervals.wait_summary(read_input(spark, data_dir, "db_samples"))
+def interval_wait_summary(
+    spark: SparkSession, data_dir: str, interval_s: int = SECONDS_PER_HOUR
+) -> DataFrame:
+    """Summarise per host and period, by default an hour, where the time went."""
+    return intervals.wait_summary(read_input(spark, data_dir, "db_samples"), interval_s)
 
 
 def daily_bufferpool_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

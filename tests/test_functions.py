@@ -69,7 +69,7 @@ def test_times_ignore_the_daylight_saving_gap_of_the_session_zone(spark):
     first, last = times.moment(start), times.moment(end)
     computed = spark.range(1).select(
         times.clock_text(last),
-        times.hour_of(last),
+        times.period_start(last, 3600),
         times.micros_between(first, last),
         times.plus_minutes(first, F.lit(30)),
     )

@@ -2,27 +2,44 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetscope.history.tables import History
+from fleetscope.loading.live_tables import copy_live_table
+from fleetscope.operators.rows import stack
 from fleetscope.sources.delimited import read_delimited, read_lines, write_lines
 from fleetscope.sources.inputs import Selection
-from fleetscope.sources.live import LiveDatabase, poll
+from fleetscope.sources.live import Fleet, LiveDatabase, poll
+from fleetscope.sources.quoted import file_lines, quoted_records
 from fleetscope.sources.schemas import ints, record, strings
 from fleetscope.sources.side_files import attach_large_objects
-from tests.support import at, final_plan, tuples
+from tests.audit_model import cut_records
+from tests.support import at, final_plan, settings, tuples
 
 
 def test_quotes_outrank_separators_and_line_ends(spark, tmp_path):
     (tmp_path / "rows.del").write_bytes('1,"a,""b""\r\nc\\"\n2,\n3,""\n," é "\n'.encode())
-    rows = read_delimited(spark, str(tmp_path), record(ints("id"), strings("text")))
+    rows = read_delimited(spark, str(tmp_path), record(ints("id"), strings("text"))).select("row.*")
     assert tuples(rows) == Counter([(1, 'a,"b"\r\nc\\'), (2, None), (3, ""), (None, " é ")])
 
 
+def test_records_and_their_byte_offsets_do_not_depend_on_the_splits(spark, tmp_path):
+    rng, expected = random.Random(0), Counter()
+    for name, quotes in (("few", 0.3), ("many", 6)):
+        pieces = rng.choices(["\n", '"', "é", "a\r", "\nSTART"], [8, quotes, 5, 5, 0.3], k=4000)
+        (tmp_path / name).write_bytes(content := "".join(pieces).encode())
+        expected.update((name, *found) for found in cut_records(content, rb"START"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "101"}):
+        records = quoted_records(file_lines(spark, str(tmp_path)), opening="^START")
+        assert tuples(records.withColumn("path", F.substring_index("path", "/", -1))) == expected
+
+
 def test_exported_lines_are_ordered_and_read_back_unchanged(spark, tmp_path):
     rows = [("b\t%", 1, ' "x"\t#\r '), ("a", 2, ""), ("a", 1, "z"), ("", 1, "é")]
     lines = spark.createDataFrame(rows, "name string, position int, line string")
@@ -81,7 +98,8 @@ def databases(spark):
 def test_a_poll_is_stamped_split_and_narrowed_by_the_database(spark, databases):
     whole = databases[0].read(spark, databases[0].relations["table_samples"])
     assert whole.count() == 8 and whole.select(F.spark_partition_id()).distinct().count() == 3
-    polled = poll(spark, databases, "table_samples", at(), Selection(schema="APP", member=2))
+    selection = Selection(schema="APP", member=2)
+    polled = stack(poll(spark, one, "table_samples", at(), selection) for one in databases)
     assert tuples(polled, "hostname", "ts", "rows_read", "table_scans") == Counter(
         (host, at(), 7, None) for host in ("north", "south")
     )
@@ -91,7 +109,23 @@ def test_a_poll_is_stamped_split_and_narrowed_by_the_database(spark, databases):
 def test_live_counters_reach_the_history_once(store, databases):
     history = History(store, ["database", "txlog", "bufferpools"])
     for _ in range(2):
-        history.collect_live(databases[:1], at())
+        history.collect_live(Fleet(store, databases[:1]), at())
     assert tuples(history.read("database"), "deadlocks") == Counter([(40,), (50,)])
     assert tuples(history.read("txlog"), "avg_log_write_time") == {(3,): 1}
     assert tuples(history.read("bufferpools"), "bp_name") == {("P1",): 2, ("P2",): 1}
+
+
+def test_a_dead_host_is_logged_and_fails_neither_a_poll_nor_a_copy(spark, store, databases):
+    # The password is made up for this test.
+    dead = replace(databases[0], url="jdbc:derby:memory:absent;password=made-up")
+    fleet, history = Fleet(store, [dead, databases[1]]), History(store, ["tables"])
+    history.collect_live(fleet, at())
+    assert tuples(history.read("tables"), "hostname") == {("south",): 4}
+
+    for reached in (Fleet(store, databases, group_size=1), fleet):
+        copy_live_table(reached, store, "table_samples", ["member"])
+        copied = spark.table(store.qualified("table_samples"))
+        assert tuples(copied, "source_host") == {("north",): 8, ("south",): 8}
+    failures = fleet.failures.read().where(~F.col("error").contains("made-up"))
+    assert tuples(failures, "hostname", "purpose") == {("north", "table_samples"): 2}
+    assert fleet.failed_hosts == {"north"}

@@ -144,14 +144,32 @@ def test_a_sorted_copy_has_files_that_do_not_overlap_and_refuses_other_columns(s
     assert target.read().count() == 5000
 
 
-def test_a_unique_load_also_rejects_keys_that_are_already_stored(spark, store, table):
-    exceptions = store.table("exceptions", Layout(record(SCHEMA, strings("reason"))))
+@pytest.mark.parametrize("partition_by", [["part"], []])
+def test_a_unique_load_rejects_stored_keys_and_can_be_restarted(
+    spark, store, monkeypatch, partition_by
+):
+    marked = record(SCHEMA, strings("load_id"))
+    table = store.table("rows", Layout(marked, partition_by))
+    exceptions = store.table("exceptions", Layout(record(marked, strings("reason"))))
+
+    def load(rows, load_id):
+        given = spark.createDataFrame(rows, SCHEMA)
+        load_unique(given, table, exceptions, ["part", "id"], ["amount"], load_id)
+
+    def stop(_rows):
+        raise Stopped
+
+    load(ROWS[:3], "first")
     rows = [("a", 1, 0), ("a", 9, 2), ("a", 9, 1), ("a", 9, 1), ("a", None, 3)]
-    load_unique(spark.createDataFrame(rows, SCHEMA), table, exceptions, ["part", "id"], ["amount"])
-    assert tuples(table.read()) == Counter([*ROWS, ("a", 9, 1)])
-    assert tuples(exceptions.read(), "amount", "reason") == Counter(
-        [(0, "duplicate"), (1, "duplicate"), (2, "duplicate"), (3, "null_key")]
-    )
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(table, "append", stop)
+        load(rows, "second")
+    for _ in range(2):
+        load(rows, "second")
+        assert tuples(table.read(), *SCHEMA.names) == Counter([*ROWS[:3], ("a", 9, 1)])
+        assert tuples(exceptions.read(), "amount", "reason") == Counter(
+            [(0, "duplicate"), (1, "duplicate"), (2, "duplicate"), (3, "null_key")]
+        )
 
 
 def test_repeating_a_delivery_of_counters_changes_nothing(spark, store):
