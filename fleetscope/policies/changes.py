@@ -54,7 +54,7 @@ def change_plan(desired: Configuration, current: Configuration) -> DataFrame:
     definitions = definition_changes(desired, current).drop(*SETTINGS)
     changes = binding_changes(desired, current).unionByName(definitions, allowMissingColumns=True)
     step = translate_code("action", STEPS).alias("step")
-    return changes.select("databasename", step, "policy", *OBJECT, "action", _target())
+    return changes.select("databasename", step, "policy", *OBJECT, "action", target())
 
 
 def write_plan(plan: DataFrame, store: Store) -> DataFrame:
@@ -107,7 +107,8 @@ def write_statements(statements: DataFrame, store: Store, path: str) -> DataFram
     return stored
 
 
-def _target() -> Column:
+def target() -> Column:
+    """Return an object as a statement names it; null for an unsupported one."""
     name = F.col("objectname")
     principal = translate_code("subobjecttype", PRINCIPAL_WORDS)
     targets = {

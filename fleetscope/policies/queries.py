@@ -14,6 +14,7 @@ from fleetscope.policies.configuration import (
     sync_check,
 )
 from fleetscope.policies.installed import InstalledPolicies
+from fleetscope.policies.script import PolicyScripts
 from fleetscope.session import scratch_folder
 from fleetscope.sources.inputs import read_input
 from fleetscope.sources.store import Store
@@ -37,6 +38,15 @@ def policy_definition_statements(
     )
 
 
+def policy_change_script(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
+    """Write the script that creates, alters, detaches and attaches a database's policies."""
+    scripts = PolicyScripts(Store.scratch(spark, "policies"))
+    scripts.write(*_both_sides(spark, data_dir, database), database)
+    return scripts.read()
+
+
 def policy_configuration_export(
     spark: SparkSession, data_dir: str, separator: str = "#"
 ) -> DataFrame:

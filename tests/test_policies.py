@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from fleetscope.policies import changes
+from fleetscope.policies import changes, queries
 from fleetscope.policies.configuration import CURRENT, DESIRED, SETTINGS, configuration
 from fleetscope.policies.installed import InstalledPolicies
-from tests.support import frame, tuples
+from fleetscope.policies.script import PolicyScripts
+from fleetscope.registry import equivalent_sql
+from tests.support import frame, run_sql, tuples
 
 ORDERS = {"objectschema": "APP  ", "objectname": "ORDERS", "objecttype": "T", "subobjecttype": " "}
 STRANGE = {"objectname": "X", "objecttype": "?"}
@@ -60,6 +64,53 @@ def test_statements_are_written_and_unknown_codes_reported(spark, store, sides,
     assert tuples(unknown) == {("A", "BROKEN", "create"): 1}
 
 
+def test_a_script_is_whole_ordered_and_replaces_the_last_one(store, sides):
+    desired, current = sides
+    scripts = PolicyScripts(store)
+    scripts.write(current, desired, "A")
+    scripts.write(desired, current, "A")
+    (path,) = scripts.text.read().inputFiles()
+    assert Path(urlparse(path).path).read_text().splitlines() == [
+        'A\tcreate audit policy "NEW_ONE" categories audit status BOTH, context status BOTH,'
+        " validate status BOTH, checking status BOTH, secmaint status BOTH, objmaint status BOTH,"
+        " sysadmin status BOTH, execute status BOTH error type AUDIT;",
+        'A\tcomment on audit policy "NEW_ONE"'
+        " is 'made automatically, manual changes will be undone';",
+        "A\taudit table APP.ORDERS remove policy;",
+        'A\taudit table APP.ORDERS using policy "NEW_ONE";',
+    ]
+    assert set(tuples(scripts.left_out.read(), "action", "policy", "reason")) == {
+        ("create", "BROKEN", "unknown setting code"),
+        ("attach", "BROKEN", "unsupported object"),
+    }
+    scripts.write(desired, desired, "B")
+    assert scripts.read().count() == 3
+    scripts.write(desired, desired, "A")
+    assert scripts.read().isEmpty() and scripts.text.read().isEmpty()
+
+
+def test_the_script_words_the_change_plan(spark, folder):
+    plan, definitions = (
+        run_sql(folder, equivalent_sql(query)).to_pylist()
+        for query in (queries.policy_change_plan, queries.policy_definition_statements)
+    )
+    defined = {(row["databasename"], row["policy"]): row["statement_text"] for row in definitions}
+    endings = {"detach": "remove policy;", "attach": 'using policy "{}";'}
+    order = ("step", "policy", "objectschema", "objectname", "objecttype", "subobjecttype")
+    expected, numbers = Counter(), Counter()
+    for row in sorted(plan, key=lambda row: [(row[name] is None, row[name]) for name in order]):
+        database, action, policy = row["databasename"], row["action"], row["policy"]
+        if action in endings:
+            text = f"audit {row['target']} {endings[action].format(policy)}"
+            text = None if row["target"] is None else text
+        else:
+            text = defined[database, policy]
+        if text is not None:
+            numbers[database] += 1
+            expected[database, numbers[database], action, policy, text] += 1
+    assert tuples(queries.policy_change_script(spark, folder)) == expected
+
+
 def test_reconciling_again_alters_nothing(store, sides):
     desired, current = sides
     installed = InstalledPolicies(store)
