@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.audit import counts, phases, steps
+from fleetscope.audit.activity import actor_activity
 from fleetscope.audit.archive import KEEP_DAYS, Archive
 from fleetscope.audit.job import AuditJob
 from fleetscope.audit.layers import Layer
-from fleetscope.audit.log import RunLog, fate_entries, filter_entries
+from fleetscope.audit.log import RunLog, fate_entries, filter_entries, input_entries
 from fleetscope.audit.records import FIELDS, RECORD_KEY, RUN_CATEGORY, parse
 from fleetscope.audit.rules import STAGED_COLUMNS, RuleBook
 from fleetscope.audit.runs import RunSet
 from fleetscope.audit.statistics import PROFILED_FIELDS, refresh_statistics
+from fleetscope.operators.joins import broadcast_if_small, lookup
 from fleetscope.operators.rows import once
 from fleetscope.session import checkpoint
 from fleetscope.sources.inputs import read_input
@@ -27,14 +29,16 @@ def audit_warehouse_load(
     spark: SparkSession, data_dir: str, server: str | None = None, instance: str | None = None
 ) -> DataFrame:
     """Take all runs, or those of one instance, through every phase and list the warehouse."""
-    records, runs, rules = _inputs(spark, data_dir)
-    job = AuditJob(Store.scratch(spark, "audit"), rules)
-    job.run(records, runs, server, instance)
-    return job.warehouse.read().select(
+    return _warehouse(spark, data_dir, server, instance).select(
         *RECORD_KEY, "record_no", "event_time", "event_id", "event_name", *STAGED_COLUMNS
     )
 
 
+def audit_actor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the warehouse, then report from it what each actor did per day."""
+    return actor_activity(_warehouse(spark, data_dir))
+
+
 def audit_enrich_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prune, stamp, number and archive the records of all runs, and list the archive."""
     records, runs, rules = _inputs(spark, data_dir)
@@ -119,7 +123,8 @@ def audit_filter_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log and list per run how many landed records each filter rule removes."""
     records, runs, rules = _inputs(spark, data_dir)
     log = RunLog(Store.scratch(spark, "audit"))
-    log.write(filter_entries(_fates(records, runs, rules), F.col("rows"), rules))
+    fates = counts.fates(_extracted(records, runs, rules), rules)
+    log.write(filter_entries(fates, F.col("rows"), rules))
     per_rule = log.read().where(F.col("step") == "rule")
     return per_rule.select(
         *RUN_CATEGORY,
@@ -132,7 +137,8 @@ def audit_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of every run without loading it, and check the balance."""
     records, runs, rules = _inputs(spark, data_dir)
     log = RunLog(Store.scratch(spark, "audit"))
-    log.write(fate_entries(_fates(records, runs, rules)))
+    extracted = _extracted(records, runs, rules)
+    log.write(input_entries(extracted).union(fate_entries(counts.fates(extracted, rules))))
     log.refuse(log.unbalanced(runs, rules))
     return log.ledger(runs, rules)
 
@@ -153,6 +159,16 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, R
     )
 
 
-def _fates(records: DataFrame, runs: DataFrame, rules: RuleBook) -> DataFrame:
+def _extracted(records: DataFrame, runs: DataFrame, rules: RuleBook) -> DataFrame:
     rules.validate(records.sparkSession)
-    return RunSet.of(runs).select(counts.fates(steps.categorised(records, rules), rules))
+    listed = broadcast_if_small(runs.select(*RUN))
+    return lookup(steps.categorised(records, rules), listed, RUN, "left_semi")
+
+
+def _warehouse(
+    spark: SparkSession, data_dir: str, server: str | None = None, instance: str | None = None
+) -> DataFrame:
+    records, runs, rules = _inputs(spark, data_dir)
+    job = AuditJob(Store.scratch(spark, "audit"), rules)
+    job.run(records, runs, server, instance)
+    return job.warehouse.read()

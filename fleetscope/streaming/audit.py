@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.audit import steps
-from fleetscope.audit.layers import Layer, Quarantine
+from fleetscope.audit.layers import RAW_RECORDS, Layer, Quarantine
 from fleetscope.audit.records import RECORD_KEY, RUN_CATEGORY, parse
 from fleetscope.audit.rules import RuleBook
 from fleetscope.audit.runs import RunSet, run_date
 from fleetscope.operators.joins import broadcast_if_small, lookup
 from fleetscope.session import checkpoint, run_together
-from fleetscope.sources.schemas import RUN_FIELDS, bigints, dates, record
-from fleetscope.sources.store import Layout, Store, partitions_among
+from fleetscope.sources.schemas import RUN, RUN_FIELDS, bigints, dates, record
+from fleetscope.sources.store import Layout, Store
 
 _EVENT = (*RUN_CATEGORY, "event_id")
 _VERSIONS = Layout(
@@ -32,8 +32,8 @@ class AuditStream:
     so that a replaced record is withdrawn if it was published and held back if it comes late.
     Records get no ``record_no`` here, as that takes a complete file.
 
-    ``read_runs`` is called for each batch, so runs may be added while the stream is up; a run
-    must be listed before its records arrive.
+    ``read_runs`` is called for each batch, so runs may be added while the stream is up.
+    Records of a run that is not listed yet wait in ``audit_waiting`` until a batch finds it listed.
     """
 
     def __init__(self, store: Store, rules: RuleBook, read_runs: Callable[[], DataFrame]):
@@ -43,24 +43,29 @@ class AuditStream:
         self.read_runs = read_runs
         self.warehouse = Layer(store, rules, "warehouse")
         self.quarantine = Quarantine(store)
+        self.waiting = store.table("audit_waiting", RAW_RECORDS)
         self.versions = store.table("audit_event_versions", _VERSIONS)
 
     def handle(self, batch: DataFrame, _batch_id: int) -> None:
         """Quarantine the malformed records of one batch and publish those that remain."""
-        runs = RunSet.of(self.read_runs())
-        extracted = runs.select(steps.categorised(batch, self.rules), "suffix")
-        pruned = extracted.where(~self.rules.is_noise())
+        arrived = steps.categorised(batch, self.rules).withColumn("run_date", run_date())
+        offered = self.waiting.conform(arrived).union(self.waiting.read())
+        runs = RunSet.among(self.read_runs(), checkpoint(offered.select(*RUN).distinct()))
+        pruned = runs.select(offered, "suffix").where(~self.rules.is_noise())
         run_together(
-            self.spark, [lambda: self.quarantine.take_from(pruned), lambda: self._publish(pruned)]
+            self.spark,
+            [lambda: self.quarantine.take_from(pruned, runs), lambda: self._publish(pruned, runs)],
         )
+        unlisted = lookup(self.waiting.conform(arrived), runs.keys(), RUN, "left_anti")
+        self.waiting.delete_keys(runs.keys(), runs.days())
+        self.waiting.append_new(unlisted.distinct(), RECORD_KEY)
 
     def read(self) -> DataFrame:
         """Return the warehouse rows so far."""
         return self.warehouse.read()
 
-    def _publish(self, pruned: DataFrame) -> None:
-        parsed = checkpoint(parse(pruned.distinct()).withColumn("run_date", run_date()))
-        days = partitions_among(parsed, ["run_date"])
+    def _publish(self, pruned: DataFrame, runs: RunSet) -> None:
+        parsed, days = checkpoint(parse(pruned.distinct())), runs.days()
         replaceable = parsed.where(self.rules.category_is(lambda c: c.replaces_events))
         replaced = broadcast_if_small(checkpoint(self._replaced(replaceable, days)))
         tables = [c.tables["warehouse"] for c in self.rules.categories if c.replaces_events]
@@ -71,7 +76,8 @@ class AuditStream:
     def _replaced(self, arrived: DataFrame, days: Column) -> DataFrame:
         """Note the ``arrived`` versions; return the keys of all but their events' last ones."""
         self.versions.append_new(self.versions.conform(arrived), RECORD_KEY, days)
-        known = self.versions.read().where(days)
+        events = broadcast_if_small(arrived.select(*_EVENT).distinct())
+        known = lookup(self.versions.read().where(days), events, _EVENT, "left_semi")
         last = known.groupBy(*_EVENT).agg(F.max("file_offset").alias("last_offset"))
         is_older = F.col("file_offset") < F.col("last_offset")
         return lookup(known, last, _EVENT).where(is_older).select(*RECORD_KEY)

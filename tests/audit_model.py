@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cache
@@ -66,6 +67,16 @@ def parse_record(text: str) -> dict | None:
         return None
 
 
+def cut_records(content: bytes, opening: bytes) -> Iterator[tuple[int, str]]:
+    """Yield the offset and text of each record in a file; ``opening`` always starts one."""
+    start = 0
+    for line_end in re.finditer(rb"\n|(?<=[^\n])\Z", content):
+        text, rest = content[start : line_end.start()], content[line_end.end() :][:100]
+        if text.count(b'"') % 2 == 0 or not rest or re.match(opening, rest):
+            yield start, text.decode()
+            start = line_end.end()
+
+
 @cache
 def load(folder: str) -> Load:
     """Load all runs of a data folder."""
@@ -118,6 +129,7 @@ def _land(result: Load, run: tuple, category: dict, records: list[dict]) -> list
             continue
         row = {**record, **fields, "category_id": category["category_id"], "suffix": suffix}
         row["record_no"] = number if is_numbered else None
+        row["scope"] = "instance" if row["dbname"] is None else "database"
         row["landing_table"] = category["landing_table"] + suffix
         side_file = result.runs[run]["auditlobs"] if category["contains_lobs"] else None
         row["lob_hex"] = _located(row["lob"], side_file)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import chain, repeat
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,7 +25,7 @@ from fleetscope.streaming.statements import SlowStatementStream
 from fleetscope.trends.intervals import TIME_SPENT
 from tests import audit_model
 from tests.audit_model import pick
-from tests.support import Stopped, assert_matches_sql, read_rows, tuples, write_parquet
+from tests.support import Stopped, assert_matches_sql, at, frame, read_rows, tuples, write_parquet
 
 
 @pytest.fixture
@@ -86,7 +87,21 @@ def test_table_deltas(store, odd_dir, deliver):
         expected.append(row | deltas)
     assert any(row["is_late"] for row in expected)
     assert tuples(stream.read()) == pick(expected, stream.read().columns)
-    assert len(stream.memory.table.partitions()) == 2
+
+
+def test_a_batch_writes_the_state_of_its_own_series_only(spark, store):
+    stream = TableDeltaStream(store)
+    stream.memory.fold_after = 2
+    stamp = {"hostname": "h", "member": 0, "tabschema": "APP"}
+    for batch_id, tables in [(0, "abcdef"), (1, "a"), (2, "b"), (2, "b"), (3, "ac")]:
+        sample = {**stamp, "ts": at(batch_id), "received_at": at(batch_id), "rows_read": batch_id}
+        batch = frame(spark, "table_samples", [{**sample, "tabname": name} for name in tables])
+        stream.handle(batch, batch_id)
+        written = stream.memory.table.read().where(f"batch_id = {batch_id}")
+        assert tuples(written, "tabname") == Counter(zip(tables))
+        assert len(stream.memory.table.partitions()) <= 2
+    deltas = tuples(stream.read().where("previous_ts IS NOT NULL"), "tabname", "rows_read")
+    assert deltas == Counter([("a", 1), ("b", 2), ("a", 2), ("c", 3)])
 
 
 def test_wait_summary(store, odd_dir, deliver):
@@ -137,11 +152,13 @@ def test_slow_statements_meet_their_arguments_in_either_order(store, odd_dir, de
     }
 
 
-def test_audit_records_in_any_order(spark, store, odd_dir, deliver):
+def test_audit_records_in_any_order_and_ahead_of_their_runs(spark, store, odd_dir, deliver):
     rows = read_rows(odd_dir, "audit_records")
     random.Random(5).shuffle(rows)
     rules = RuleBook(read_input(spark, odd_dir, "audit_categories"))
-    stream = AuditStream(store, rules, lambda: read_input(spark, odd_dir, "audit_runs"))
+    runs = read_input(spark, odd_dir, "audit_runs")
+    listings = chain([runs.where("server_name != 'north'")], repeat(runs))
+    stream = AuditStream(store, rules, lambda: next(listings))
     deliver("audit_records", rows, stream.handle)
 
     expected = audit_model.load(odd_dir)
@@ -149,3 +166,16 @@ def test_audit_records_in_any_order(spark, store, odd_dir, deliver):
     assert tuples(stream.read(), *columns) == pick(expected.published, columns)
     quarantined = tuples(stream.quarantine.read(), *schemas.AUDIT_RECORD)
     assert quarantined == pick(expected.malformed, schemas.AUDIT_RECORD)
+    assert not set(tuples(stream.waiting.read(), *schemas.RUN)) & set(expected.runs)
+
+
+def test_records_wait_until_their_run_is_listed(spark, store, odd_dir):
+    records, runs = (read_input(spark, odd_dir, name) for name in ("audit_records", "audit_runs"))
+    listings = iter([runs.limit(0), runs])
+    rules = RuleBook(read_input(spark, odd_dir, "audit_categories"))
+    stream = AuditStream(store, rules, lambda: next(listings))
+    stream.handle(records, 0)
+    assert stream.read().isEmpty()
+    stream.handle(records.limit(0), 1)
+    published = audit_model.load(odd_dir).published
+    assert tuples(stream.read(), *RECORD_KEY) == pick(published, RECORD_KEY)
