@@ -6,27 +6,37 @@ import argparse
 import inspect
 import json
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fleetscope.audit.activity import actor_activity
 from fleetscope.audit.archive import KEEP_DAYS, Archive
+from fleetscope.audit.files import load_folders
 from fleetscope.audit.job import AuditJob, of_instance
 from fleetscope.audit.log import RunLog
 from fleetscope.audit.phases import PhaseLog, update_status_table
 from fleetscope.audit.rules import LAYERS, RuleBook
 from fleetscope.audit.runs import RunSet
-from fleetscope.functions.times import moment
+from fleetscope.functions.times import SECONDS_PER_HOUR, moment
+from fleetscope.history import reports
 from fleetscope.history.families import FAMILIES
 from fleetscope.history.tables import APPLICATION_TABLES, RETENTION_DAYS, History
+from fleetscope.loading.files import export_table, load_files
+from fleetscope.loading.live_tables import copy_live_table
+from fleetscope.policies.configuration import CURRENT, DESIRED, configuration
+from fleetscope.policies.script import PolicyScripts
 from fleetscope.registry import QUERIES, Query
 from fleetscope.session import get_session
+from fleetscope.sources.delimited import COMMAS, Dialect
 from fleetscope.sources.inputs import Selection, read_input
-from fleetscope.sources.live import LiveDatabase
+from fleetscope.sources.live import Fleet, LiveDatabase
 from fleetscope.sources.store import Store
 from fleetscope.statements.capture import SlowStatementLog
 from fleetscope.streaming.audit import AuditStream
@@ -67,6 +77,15 @@ _OPTIONS = {
     "--layer": {"choices": LAYERS, "required": True},
     "stored_table": {"help": "a table of the store"},
     "--where": {"required": True, "help": "SQL condition on the rows to delete"},
+    "--seconds": {"type": int, "default": SECONDS_PER_HOUR, "help": "period (default: an hour)"},
+    "--extracts": {"help": "folder with a folder per run, read in place of audit_records"},
+    "--database": {"help": "default: all"},
+    "--files": {"required": True, "help": "folder of delimited files"},
+    "--columns": {"required": True, "help": "such as 'id bigint, name string'"},
+    "--mode": {"choices": ("replace", "append"), "required": True},
+    "--separator": {"default": COMMAS.separator},
+    "--quote": {"default": COMMAS.quote},
+    "--sort-by": {"action": "append", "default": [], "metavar": "COLUMN"},
     "--inbox": {"required": True, "help": "folder with a subfolder per input table"},
     "--progress": {"required": True, "help": "shared folder for the stream's checkpoints"},
     "--interval": {"help": "such as '1 minute'; without it, stop when the inbox is worked off"},
@@ -136,8 +155,21 @@ def _history_collect(args: Namespace) -> None:
 @_command(f"--store --databases --family --as-of {_OBJECTS}", schema=APPLICATION_TABLES.schema)
 def _history_poll(args: Namespace) -> None:
     """Read the counters of running databases into the history."""
-    databases = list(map(LiveDatabase.from_mapping, json.loads(args.databases.read_text())))
-    History(_store(args), args.family).collect_live(databases, _as_of(args), _objects(args))
+    with _fleet(args) as fleet:
+        History(_store(args), args.family).collect_live(fleet, _as_of(args), _objects(args))
+
+
+@_command("--store --host --since --before --output")
+def _history_tables(args: Namespace) -> DataFrame:
+    """Report from the history how much each table was read, changed and locked per day."""
+    return reports.table_activity(History(_store(args), ["tables"]), _polls(args))
+
+
+@_command("--store --host --since --before --seconds --output")
+def _history_health(args: Namespace) -> DataFrame:
+    """Report from the history each host's work, waits, restarts and backup age per period."""
+    history = History(_store(args), ["database"])
+    return reports.database_health(history, [args.seconds], _polls(args))
 
 
 @_command("--store --family --output")
@@ -195,12 +227,52 @@ def _purge(args: Namespace) -> None:
     print(f"{sum(removal.rows for removal in removals)} rows deleted")
 
 
-@_command("--store --data --server --instance --output")
+@_command("stored_table --store --files --columns --mode --separator --quote")
+def _table_load(args: Namespace) -> None:
+    """Load delimited files into a table, setting aside the records that do not fit."""
+    store, dialect = _store(args), Dialect(args.separator, args.quote)
+    columns = StructType.fromDDL(args.columns)
+    load_files(store, args.stored_table, args.files, columns, args.mode, dialect)
+
+
+@_command("stored_table --store --files")
+def _table_export(args: Namespace) -> None:
+    """Export a flat table to gzipped, delimited files."""
+    rows = _session(args).table(_store(args).qualified(args.stored_table))
+    export = export_table(rows, args.files, args.stored_table)
+    print(f"{export.rows} rows of {export.schema.toDDL()} in {export.files}")
+
+
+@_command("stored_table --store --databases --sort-by")
+def _table_copy(args: Namespace) -> None:
+    """Copy a whole table from running databases into the store."""
+    with _fleet(args) as fleet:
+        copy_live_table(fleet, _store(args), args.stored_table, args.sort_by)
+
+
+@_command("--store --data --database --output")
+def _policy_script(args: Namespace) -> DataFrame:
+    """Write the scripts that bring audit policies in line, and show the changes left out."""
+    policies, scripts = _input(args, "audit_policies"), PolicyScripts(_store(args))
+    sides = (configuration(policies, side, args.database) for side in (DESIRED, CURRENT))
+    scripts.write(*sides, args.database)
+    return scripts.left_out.read()
+
+
+@_command("--store --data --extracts --server --instance --output")
 def _audit_load(args: Namespace) -> DataFrame:
     """Load new audit runs into the warehouse and resume those that stopped."""
     job = AuditJob(_store(args), _rules(args))
-    records, runs = _input(args, "audit_records"), _input(args, "audit_runs")
-    return job.run(records, runs, args.server, args.instance)
+    runs = _input(args, "audit_runs")
+    if args.extracts:
+        return load_folders(job, args.extracts, runs, args.server, args.instance)
+    return job.run(_input(args, "audit_records"), runs, args.server, args.instance)
+
+
+@_command("--store --output")
+def _audit_actors(args: Namespace) -> DataFrame:
+    """Report from the warehouse what each actor did per day."""
+    return actor_activity(_session(args).table(_store(args).qualified("audit_warehouse")))
 
 
 @_command("--store --data --server --instance --output")
@@ -251,10 +323,10 @@ def _stream_deltas(args: Namespace) -> None:
     _follow(args, table_samples=TableDeltaStream(_store(args)).handle)
 
 
-@_command(_FEED)
+@_command(f"{_FEED} --seconds")
 def _stream_waits(args: Namespace) -> None:
-    """Keep the hourly wait summary up to date with arriving database samples."""
-    _follow(args, db_samples=WaitSummaryStream(_store(args)).handle)
+    """Keep the wait summary up to date with arriving database samples."""
+    _follow(args, db_samples=WaitSummaryStream(_store(args), args.seconds).handle)
 
 
 @_command(_FEED)
@@ -287,6 +359,19 @@ def _as_of(args: Namespace) -> datetime:
     return args.as_of or datetime.now()
 
 
+def _polls(args: Namespace) -> Selection:
+    return Selection(args.host, args.since, args.before)
+
+
+@contextmanager
+def _fleet(args: Namespace) -> Iterator[Fleet]:
+    """Do the work for all databases that answer; then fail if any did not."""
+    databases = list(map(LiveDatabase.from_mapping, json.loads(args.databases.read_text())))
+    yield (fleet := Fleet(_store(args), databases))
+    if fleet.failed_hosts:
+        raise SystemExit(f"could not read {sorted(fleet.failed_hosts)}; see {fleet.failures.name}")
+
+
 def _objects(args: Namespace) -> Selection:
     return Selection(args.host, member=args.member, schema=args.schema, table=args.table)
 
