@@ -11,9 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,11 @@ _SCORES = "doc_id long, n_words long, log10_score double, matches array<long>"
 
 
 def backoff_scores(
-    docs: DataFrame, order: int = 3, discount: float = 0.4, ngrams_per_part: int = 2**20
+    docs: DataFrame,
+    order: int = 3,
+    discount: float = 0.4,
+    ngrams_per_part: int = 2**20,
+    fan_out: int = 4096,
 ) -> DataFrame:
     """Score each document by the n-gram counts of all other documents.
 
@@ -43,18 +49,22 @@ def backoff_scores(
     Returns ``doc_id``, ``n_words``, ``log10_score`` (summed over the words), ``matches`` (how
     many words were scored by an n-gram of length 0 to ``order``) and ``perplexity``. A text
     without words, or a null one, has score 0 and no perplexity.
+
+    ``ngrams_per_part`` bounds a task's memory and ``fan_out`` the cells that it makes at a time;
+    neither changes the result.
     """
     blocks = map_blocks(docs, _coded_block, _BLOCKS)
     blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()), "word_blocks")
     corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     least_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_parts = max(least_parts, math.ceil(corpus_words / ngrams_per_part))
+    parts_needed = max(least_parts, math.ceil(corpus_words / ngrams_per_part))
+    n_parts = min(parts_needed, fan_out)
 
     # One length at a time, so that only one of the large shuffles is on disk at once.
-    answers = [
-        staged(_join_counts(_explode(blocks, n, n_parts)), "ngram_totals").withColumn("n", F.lit(n))
-        for n in range(1, order + 1)
-    ]
+    answers = []
+    for n in range(1, order + 1):
+        totals = _corpus_totals(_explode(blocks, n, n_parts), n_parts, parts_needed, fan_out)
+        answers.append(totals.withColumn("n", F.lit(n)))
     schema = arrow_schema(_SCORES)
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
@@ -93,53 +103,76 @@ def _explode(blocks: DataFrame, n: int, n_parts: int) -> DataFrame:
     """Count the n-grams of each block, and deal them into cells by ranges of their hash."""
     schema = arrow_schema(_CELLS)
 
-    def cells_of(row: dict) -> Iterator[dict]:
-        keys, counts = np.unique(_Block(row).ngrams(n)[1], return_counts=True)
-        parts, sizes = np.unique((keys >> 32) * np.uint64(n_parts) >> 32, return_counts=True)
-        for part, first, size in zip(parts.tolist(), offsets_of(sizes), sizes):
-            own = slice(first, first + size)
-            cell = row["block"], part, _pack_sorted(keys[own]), _pack(counts[own])
-            yield dict(zip(schema.names, cell))
-
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_struct_array():
-                yield pa.RecordBatch.from_pylist(list(cells_of(row.as_py())), schema)
+            for row in map(pa.StructScalar.as_py, batch.to_struct_array()):
+                keys, counts = np.unique(_Block(row).ngrams(n)[1], return_counts=True)
+                yield pa.record_batch(_cells(row["block"], keys, counts, n_parts), schema=schema)
 
     return blocks.drop("doc_ids").mapInArrow(explode, _CELLS)
 
 
-def _join_counts(cells: DataFrame) -> DataFrame:
-    """Sum each hash partition into its part of the count table, and join it to its cells.
+def _cells(block: int, keys: np.ndarray, counts: np.ndarray, n_parts: int) -> list[list]:
+    """Return the columns of the cells into which the ascending ``keys`` fall."""
+    parts, sizes = np.unique((keys >> 32) * np.uint64(n_parts) >> 32, return_counts=True)
+    own = [slice(*bounds) for bounds in pairwise(offsets_of(sizes))]
+    packed = [_pack_sorted(keys[some]) for some in own], [_pack(counts[some]) for some in own]
+    return [[block] * len(parts), parts.tolist(), *packed]
+
+
+class _CountTable:
+    """The distinct ``keys`` of some cells and their summed ``counts``."""
+
+    def __init__(self, cells: pa.Table):
+        keys = [_unpack_sorted(packed) for packed in cells["keys"].to_pylist()]
+        self._cells, self._cuts = cells, np.cumsum([len(own) for own in keys])[:-1]
+        self.keys, self._row_of_entry = np.unique(np.concatenate(keys), return_inverse=True)
+        self.counts = np.bincount(self._row_of_entry, _joined(cells["counts"])).astype(np.int64)
+
+    def join_to_cells(self, totals: np.ndarray) -> pa.Table:
+        """Answer each cell with the ``totals`` of its keys, in their order and without them."""
+        by_cell = map(_pack, np.split(totals[self._row_of_entry], self._cuts))
+        return self._cells.select(["block", "part"]).append_column("totals", [list(by_cell)])
 
-    The table is used where it is made, so it is never shuffled. An answer lists the corpus
-    totals in the order of the cell's keys, which therefore need not travel back.
+
+def _corpus_totals(cells: DataFrame, n_parts: int, parts_needed: int, fan_out: int) -> DataFrame:
+    """Sum each hash partition into its part of the count table, and join that to its cells.
+
+    The table is used where it is made, so it is never shuffled. Dealing a block into very many
+    partitions would leave its cells nearly empty. So where the partitions are still too large,
+    their cells are summed in bundles, and each bundle is dealt on as if it were a block.
     """
-    schema = arrow_schema(_ANSWERS)
+    n_bundles = math.ceil(parts_needed / n_parts)
+    finer, schema = n_parts * min(n_bundles, fan_out), arrow_schema(_CELLS)
+
+    def join_own_counts(part: pa.Table) -> pa.Table:
+        return (table := _CountTable(part)).join_to_cells(table.counts)
+
+    def deal_on(bundle: pa.Table) -> pa.Table:
+        table, name = _CountTable(bundle), bundle["bundle"][0].as_py()
+        return pa.table(_cells(name, table.keys, table.counts, finer), schema=schema)
 
-    def join(part: pa.Table) -> pa.Table:
-        keys = [_unpack_sorted(packed) for packed in part["keys"].to_pylist()]
-        counts = np.concatenate([_unpack(packed) for packed in part["counts"].to_pylist()])
-        _, table_row = np.unique(np.concatenate(keys), return_inverse=True)
-        count_table = np.bincount(table_row, counts).astype(np.int64)
-        by_cell = np.split(count_table[table_row], np.cumsum([len(own) for own in keys])[:-1])
-        return pa.table([part["block"], part["part"], list(map(_pack, by_cell))], schema=schema)
+    def join_answers(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        return _CountTable(bundle).join_to_cells(_joined(answers.sort_by("part")["totals"]))
 
-    return cells.groupBy("part").applyInArrow(join, _ANSWERS)
+    if n_bundles == 1:
+        return staged(cells.groupBy("part").applyInArrow(join_own_counts, _ANSWERS), "totals")
+    name = F.col("part") * n_bundles + F.pmod(F.xxhash64("block"), n_bundles)
+    bundles = staged(cells.withColumn("bundle", name), "bundles").groupBy("bundle")
+    below = _corpus_totals(bundles.applyInArrow(deal_on, _CELLS), finer, parts_needed, fan_out)
+    answered = bundles.cogroup(below.groupBy("block"))
+    return staged(answered.applyInArrow(join_answers, _ANSWERS), "totals")
 
 
 def _sum_per_document(
     block: _Block, answers: pa.Table, order: int, discount: float, corpus_words: int
 ) -> tuple[np.ndarray, np.ndarray, list]:
     """Return the words, the summed score and the matches by length of each document."""
-    totals = {n: [np.empty(0, np.int64)] for n in range(1, order + 1)}
-    for answer in answers.sort_by("part").to_pylist():
-        totals[answer["n"]].append(_unpack(answer["totals"]))
-
     context = np.maximum(corpus_words - block.lengths, 1)[block.owners]
     ratio, matched = 1 / context, np.zeros(len(context), np.int64)
     for n in range(1, order + 1):
-        elsewhere = _counts_elsewhere(block, n, np.concatenate(totals[n]))
+        totals = answers.filter(pc.equal(answers["n"], n)).sort_by("part")["totals"]
+        elsewhere = _counts_elsewhere(block, n, _joined(totals))
         seen = (elsewhere > 0) & (context > 0)
         ratio[seen], matched[seen] = elsewhere[seen] / context[seen], n
         context = np.roll(elsewhere, 1)
@@ -173,6 +206,10 @@ def _unpack(packed: bytes) -> np.ndarray:
     return planes.T.ravel().view("<i8")
 
 
+def _joined(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *map(_unpack, column.to_pylist())])
+
+
 def _pack_sorted(keys: np.ndarray) -> bytes:
     return _pack(np.diff(keys, prepend=np.uint64(0)).view(np.int64))
 

@@ -59,11 +59,12 @@ def test_odd_corpora(spark, rows):
     assert_as_brute_force(backoff_scores(documents(spark, rows)), rows, 3)
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_other_orders_over_many_partitions(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 4), (4, 10)])
+def test_other_orders_and_partitions_reached_in_several_steps(spark, order, fan_out):
     rng = random.Random(order)
     rows = [(n, " ".join(rng.choices("aaabbcdef", k=rng.randint(0, 30)))) for n in range(60)]
-    scores = backoff_scores(documents(spark, rows, partitions=7), order, ngrams_per_part=20)
+    docs = documents(spark, rows, partitions=7)
+    scores = backoff_scores(docs, order, ngrams_per_part=20, fan_out=fan_out)
     assert_as_brute_force(scores, rows, order)
 
 
