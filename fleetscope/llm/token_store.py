@@ -150,7 +150,9 @@ class TokenStore:
                         columns = [*some.columns, shard_starts[number] + offsets, packed]
                         yield pa.record_batch(columns, schema=schema)
 
-        return self.locate(keys).orderBy("shard", "offset").mapInArrow(read, _DOCUMENTS)
+        # The entries are so small that Spark, left to itself, would give them too few tasks.
+        dealt = self.locate(keys).repartitionByRange(len(self.shard_sizes) or 1, "shard", "offset")
+        return dealt.sortWithinPartitions("shard", "offset").mapInArrow(read, _DOCUMENTS)
 
     def _load_part(self, part: int) -> tuple[np.ndarray, np.ndarray]:
         n_keys = int(self.part_sizes[part])
