@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import struct
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import models
 
 from fleetscope.llm import queries
-from fleetscope.llm.token_counts import Lattice, count_unigram_tokens
+from fleetscope.llm.token_counts import Lattice, UnigramCounter, count_unigram_tokens
 from fleetscope.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, generated_rows
 from tests.support import data_dir, tuples
@@ -55,6 +57,17 @@ def test_a_tie_goes_to_the_longer_last_piece_not_to_fewer_pieces():
     assert Lattice(scores, byte_fallback=True).best("a東é") == (6, -31.0)
 
 
+def test_sentencepiece_itself_agrees_when_it_reads_the_model_as_a_unigram_one():
+    # Appending a field overrides it; these bytes set the model's type to "unigram".
+    model = tokenizer_file(MODEL).read_bytes() + b"\x12\x02\x18\x01"
+    # SentencePiece adds in single precision, in which the blanks' score would drown all others.
+    model = model.replace(struct.pack("<f", -1e9), struct.pack("<f", -32_000))
+    texts = [text or "" for _, text in generated_rows() + ODD_ROWS]
+    counts, _ = UnigramCounter(model).count(pa.array(texts))
+    pieces = SentencePieceProcessor(model_proto=model).encode(texts, num_threads=1)
+    assert counts.tolist() == list(map(len, pieces))
+
+
 def test_odd_rows(spark, count_whole_text):
     counts = count_unigram_tokens(documents(spark, ODD_ROWS), tokenizer_file(MODEL))
     expected = Counter((doc_id, count_whole_text(text)) for doc_id, text in ODD_ROWS)
