@@ -7,16 +7,19 @@ else is among them. A null text counts as empty, and an empty table passes throu
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.classifier import keep_good
 from fleetscope.llm.host_rules import keep_passing
 from fleetscope.llm.jaccard_join import drop_near_duplicates
-from fleetscope.llm.packing import pack_along_curve
+from fleetscope.llm.packing import assemble_sequences, pack_along_curve
 from fleetscope.llm.secret_scan import redact_secrets
 from fleetscope.llm.staging import staged
 from fleetscope.llm.tokenizing import tokenizer_file
+from fleetscope.session import get_session
 from fleetscope.sources.inputs import read_input
 
 TOKENIZER = "word_bpe_49k.json"
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the padded sequences, as Parquet")
+    args = parser.parse_args()
+    assemble_sequences(run(get_session(), args.data), pad_id=END_ID).write.parquet(args.output)
