@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from fleetscope.llm.blocks import as_list, map_blocks, offsets_of, per_worker
-from fleetscope.llm.tokenizing import WordCache, spaced_words
+from fleetscope.llm.tokenizing import WordCache, before_blanks, cut_texts
 
 # SentencePiece's sign for a blank, and how far it scores an unknown character below all pieces.
 _BLANK_SIGN = "\u2581"
@@ -88,12 +88,13 @@ class UnigramCounter:
         }
         lattice = Lattice(scores, byte_fallback=any(map(model.is_byte, ids)))
         self._cache = WordCache(lambda words: [lattice.best(word.decode()) for word in words])
-        self._cuts_at_blanks = " " in scores and all(" " not in p.lstrip(" ") for p in scores)
+        spans_words = " " not in scores or any(" " in piece.lstrip(" ") for piece in scores)
+        self._cuts = None if spans_words else before_blanks
 
     def count(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Return the number of tokens and the score of each text."""
         normal = [self._model.normalize(text).replace(_BLANK_SIGN, " ") for text in as_list(texts)]
-        words = spaced_words(pa.array(normal, pa.string()), self._cuts_at_blanks)
+        words = cut_texts(pa.array(normal, pa.string()), self._cuts)
         counts, scores = np.array(self._cache(words.distinct)).reshape(-1, 2)[words.codes].T
         owners = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
         return np.diff(offsets_of(counts)[words.offsets]), np.bincount(owners, scores, len(texts))

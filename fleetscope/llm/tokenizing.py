@@ -3,35 +3,31 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
-from itertools import pairwise
+import re
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import accumulate, compress, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
-
-from fleetscope.llm.blocks import (
-    as_list,
-    binary_array,
-    even_slices,
-    offsets_of,
-    per_worker,
-    ranges,
-    raw_bytes,
-)
+from tokenizers import Tokenizer
+
+from fleetscope.llm.blocks import as_list, binary_array, per_worker, raw_bytes
+
+Cuts = Callable[[np.ndarray], np.ndarray]
 
 # How ids are handed to callers: little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_000_000
 _LONGEST_CACHED_BYTES = 64
-_BYTES_PER_CALL = 4096
-# A Unicode noncharacter, which keeps the words of one call to the tokenizer apart.
-_SEPARATOR = "\ufdd0"
-_PROBE = "It's one of the  12 345\tΟΔΟΣ, é .\n\n e\u0301 東京 "
+_WORDS_PER_CALL = 100
+# Words that ``before_blanks`` would part again if they were strung together.
+_JOINABLE = re.compile(rb" .*(?:[!-~]|[\xc3-\xdf].)", re.DOTALL)
+_PROBE = "It's one, of the.\nEnd., a.b-c\nÉ  12 345\tΟΔΟΣ, é .\n\n e\u0301 東京 ".encode()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -39,7 +35,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class SpacedWords(NamedTuple):
+def before_blanks(data: np.ndarray) -> np.ndarray:
+    """Mark, from the third byte of UTF-8 text on, the blanks that follow a visible character.
+
+    Only characters below U+0800 are recognised as visible; a missed cut merely gives a longer word.
+    """
+    after_two_bytes = (data[:-2] > 0xC2) & (data[:-2] < 0xE0)
+    return (data[2:] == ord(" ")) & (_is_visible(data[1:-1]) | after_two_bytes)
+
+
+def around_words(data: np.ndarray) -> np.ndarray:
+    """Like ``before_blanks``; also mark punctuation after a letter, and words that start a line."""
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    marks = is_letter[1:-1] & (data[2:] >= ord("!")) & (data[2:] <= ord("/"))
+    starts_word = is_letter[2:] | ((data[2:] > 0xC2) & (data[2:] < 0xCA))
+    line_starts = _is_visible(data[:-2]) & (data[1:-1] == ord("\n")) & starts_word
+    return before_blanks(data) | marks | line_starts
+
+
+class CutTexts(NamedTuple):
     """Texts as ``codes`` into the ``distinct`` words; ``offsets`` part the codes by text."""
 
     distinct: list[bytes]
@@ -47,23 +61,17 @@ class SpacedWords(NamedTuple):
     offsets: np.ndarray
 
 
-def spaced_words(texts: pa.StringArray, cut: bool = True) -> SpacedWords:
-    """Cut texts before blanks that follow a visible character; the words add up to the texts.
-
-    Only characters below U+0800 are recognised as visible; a missed cut merely gives a longer
-    word. Without ``cut`` each text is a single word.
-    """
+def cut_texts(texts: pa.StringArray, cuts: Cuts | None) -> CutTexts:
+    """Cut texts into words that add up to them; without ``cuts`` each text is a single word."""
     data, bounds = raw_bytes(texts)
     is_start = np.zeros(len(data) + 1, bool)
-    if cut:
-        after_ascii = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
-        after_two_bytes = (data[:-2] > 0xC2) & (data[:-2] < 0xE0)
-        is_start[2:-1] = (data[2:] == 0x20) & (after_ascii | after_two_bytes)
+    if cuts:
+        is_start[2:-1] = cuts(data)
     is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     coded = binary_array(data, starts).dictionary_encode()
     offsets = np.searchsorted(starts, bounds)
-    return SpacedWords(as_list(coded.dictionary), coded.indices.to_numpy(), offsets)
+    return CutTexts(as_list(coded.dictionary), coded.indices.to_numpy(), offsets)
 
 
 class WordCache:
@@ -92,19 +100,20 @@ class WordCache:
 class Encoder:
     """Gives the ids that a ``tokenizers`` model gives for whole texts, each followed by an end id.
 
-    The names of special tokens are ordinary text. A model whose tokens may reach across blanks
-    is given whole texts instead of words.
+    The names of special tokens are ordinary text. Texts are cut only in ways that a probe shows
+    the model's pre-tokenizer to cut them too; a model without one is given whole texts.
     """
 
     def __init__(self, model_json: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._model_json, self._end_id = model_json, end_id
-        self._separating, self._plain = self._load(), None
-        largest_id = max(end_id, *self._separating.get_vocab().values())
+        self._tokenizer, self._end_id = Tokenizer.from_str(model_json), end_id
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2") if largest_id < 2**16 else ID_TYPE
-        self._separating.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._cuts_at_blanks = self._probe()
-        self._cache = WordCache(self._encode_words if self._cuts_at_blanks else self._encode_singly)
+        self._cuts = next(filter(self._changes_nothing, (around_words, before_blanks)), None)
+        self._cache = WordCache(self._encode_words if self._cuts else self._encode_singly)
 
     @classmethod
     def shared(cls, spark: SparkSession, path: str | Path, end_id: int) -> Callable[[], Encoder]:
@@ -113,46 +122,40 @@ class Encoder:
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all ``texts`` end to end, and the offsets between the texts."""
-        words = spaced_words(texts, self._cuts_at_blanks)
-        packed = self._cache(words.distinct)
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // self.id_type.itemsize
-        in_order = ranges(offsets_of(lengths)[words.codes], lengths[words.codes])
-        ids = np.frombuffer(b"".join(packed), self.id_type)[in_order]
-        offsets = offsets_of(lengths[words.codes])[words.offsets]
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
-
-    def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._model_json)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _probe(self) -> bool:
-        by_word = self._encode_words(spaced_words(pa.array([_PROBE])).distinct)
-        agrees = b"".join(by_word) == self._encode_words([_PROBE.encode()])[0]
-        return agrees and self._separating.pre_tokenizer is not None
+        words = cut_texts(texts, self._cuts)
+        packed = [*self._cache(words.distinct), self._packed([self._end_id])]
+        codes = np.insert(words.codes, words.offsets[1:], len(packed) - 1)
+        ids, bounds = raw_bytes(pa.array(packed, pa.binary()).take(codes))
+        offsets = bounds[words.offsets + np.arange(len(texts) + 1)] // self.id_type.itemsize
+        return ids.view(self.id_type), offsets.astype(np.int64)
+
+    def _changes_nothing(self, cuts: Cuts) -> bool:
+        whole, *words = self._encode_singly([_PROBE, *cut_texts(pa.array([_PROBE]), cuts).distinct])
+        return whole == b"".join(words) and self._tokenizer.pre_tokenizer is not None
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Encode many words per call, as a call costs more than a word does."""
-        separator_id, width = self._separating.token_to_id(_SEPARATOR), self.id_type.itemsize
-        packed = []
-        for first, last in even_slices(np.fromiter(map(len, words), np.int64), _BYTES_PER_CALL):
-            ids = _ids(self._separating, _SEPARATOR.encode().join(words[first:last]))
-            between = np.flatnonzero(ids == separator_id)
-            if len(between) == last - first - 1:
-                joined = ids.astype(self.id_type).tobytes()
-                bounds = pairwise([-width, *(between * width).tolist(), len(joined)])
-                packed += [joined[start + width : end] for start, end in bounds]
-            else:
-                packed += self._encode_singly(words[first:last])
-        return packed
+        """Encode words as one text where possible, because a call costs more than a word does."""
+        joins = [_JOINABLE.fullmatch(word) is not None for word in words]
+        joined = self._encode_joined(list(compress(words, joins)))
+        single = iter(self._encode_singly([word for word, yes in zip(words, joins) if not yes]))
+        return [next(joined if yes else single) for yes in joins]
+
+    def _encode_joined(self, words: list[bytes]) -> Iterator[bytes]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = list(map(bytes.decode, words[first : first + _WORDS_PER_CALL]))
+            encoding = self._tokenizer.encode("".join(some), add_special_tokens=False)
+            token_starts = np.array([start for start, _ in encoding.offsets], np.int64)
+            bounds = token_starts.searchsorted([0, *accumulate(map(len, some))])
+            ids, bounds = self._packed(encoding.ids), (bounds * self.id_type.itemsize).tolist()
+            yield from [ids[start:end] for start, end in pairwise(bounds)]
 
     def _encode_singly(self, words: list[bytes]) -> list[bytes]:
-        self._plain = self._plain or self._load()
-        return [_ids(self._plain, word).astype(self.id_type).tobytes() for word in words]
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        return [self._packed(encode(word.decode()).ids) for word in words]
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.id_type).tobytes()
 
 
-def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
-    [encoding] = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-    return np.array(encoding.ids, np.int64)
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data > 0x20) & (data < 0x7F)

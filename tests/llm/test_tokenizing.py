@@ -16,7 +16,7 @@ from fleetscope.llm.tokenizing import Encoder, WordCache, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS
 from tests.llm.tokenizer_model import BYTE_LEVEL, WORD_LEVEL, ids_of
 
-TRICKY_TEXTS = st.text("  \n\t\n..,'sdA1!×é\u0301\u00a0\u0085\u2003Σ東\ufdd0", max_size=14)
+TRICKY_TEXTS = st.text("  \n\t\n..,'sdA1!×é\u0301\u00a0\u0085\u2003Σ東#", max_size=14)
 
 
 @cache
