@@ -57,10 +57,27 @@ def test_an_audit_run_from_load_to_rollback(store, run, odd_dir):
     instance = f"{options} --server north --instance inst1"
     assert "resumed" in run(f"audit-load {instance}")
     assert "|north      |inst1        |ready|2025-02-01" in run(f"audit-status {options}")
+    assert "new_subjects" in run(f"audit-actors --store {store.database}")
     said = run(f"audit-rollback {instance} --layer warehouse --run-time 2025-02-01")
     assert said.startswith("warehouse_audit: ")
 
 
+def test_reports_come_from_the_stored_history_alone(store, run, odd_dir):
+    stored = f"--store {store.database}"
+    run(f"history-collect {stored} --family database --family tables --data {odd_dir}")
+    assert "|600 " in run(f"history-health {stored} --seconds 600 --before 2025-03-01")
+    assert "|2025-" in run(f"history-tables {stored} --since 2025-01-01")
+
+
+def test_files_are_loaded_and_exported_and_scripts_written(store, run, odd_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "rows").write_text("1|a\n2|b\n")
+    table = f"things --store {store.database} --files {tmp_path}"
+    run(f"table-load {table}/in --columns 'id int, name string' --mode replace --separator '|'")
+    assert run(f"table-export {table}/out").startswith("2 rows of id INT,name STRING in ")
+    assert "unsupported object" in run(f"policy-script --store {store.database} --data {odd_dir}")
+
+
 def test_a_stream_works_off_its_inbox_and_ends(spark, store, run, odd_dir, tmp_path):
     samples = read_rows(odd_dir, "db_samples")
     write_parquet(tmp_path / "in" / "db_samples" / "0.parquet", "db_samples", samples)
