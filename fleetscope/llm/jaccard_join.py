@@ -4,6 +4,9 @@ Exact copies are folded into one *item* first. An LSH forest proposes candidates
 They are dealt into blocks of bounded size, and each pair of blocks that holds candidates is a
 *tile*, which one task verifies on the texts themselves. A tile hands back link counts and a
 spanning forest, so the pairs within a large group are counted but never become rows.
+
+The largest groups tend to be one template with small changes. Their *core*, the items so close
+to the template that they must all be linked, is counted without comparing its pairs at all.
 """
 
 from __future__ import annotations
@@ -16,19 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import or_zero
-from fleetscope.llm.blocks import (
-    as_list,
-    binary_array,
-    ids_and_texts,
-    map_blocks,
-    offsets_of,
-    ranges,
-    whole_text,
-)
+from fleetscope.llm.blocks import as_list, ids_and_texts, map_blocks, whole_text
 from fleetscope.llm.components import connected_components
 from fleetscope.llm.lsh_forest import Forest
+from fleetscope.llm.shingles import Shingles
 from fleetscope.llm.staging import staged
-from fleetscope.llm.words import Words, ngram_keys, split_words
 from fleetscope.operators.joins import lookup
 from fleetscope.operators.ranking import first_per_group
 from fleetscope.session import checkpoint
@@ -39,8 +34,6 @@ BLOCK_SHINGLES = 2**19
 
 # An item fills at least this much of a block, which bounds a tile's matrix as well as its text.
 _LEAST_WEIGHT = 512
-_SHINGLES_PER_PRODUCT = 1024
-_NO_WORD = -1
 
 
 def similarity_classes(
@@ -106,13 +99,22 @@ def _classify(
     )
     signed = rows.select(F.col("row").alias("item"), "signature")
     signed = signed.join(items.select("item").hint("shuffle_hash"), "item", "left_semi")
-    seats = checkpoint(_seats(forest.shared_nodes(signed, threshold), items, block_shingles))
+    nodes = _crowded(forest.shared_nodes(signed, threshold))
 
-    # Of all copies, only the row that stands for a candidate item gives its text.
+    # An item joins the group of the least item that it shares a node with, so near copies mostly
+    # land in one group. Of all copies, only the row that stands for the item gives its text.
+    grouped = items.join(nodes.groupBy("item").agg(F.min("least").alias("group")), "item")
     texts = ids_and_texts(docs).select(_row_key(_text_digest()).alias("key"), "text")
-    wanted = items.join(seats, "item", "left_semi").hint("shuffle_hash")
-    candidates = texts.join(wanted, "key").dropDuplicates(["key"]).select("item", "copies", "text")
-    verified = staged(_verify(candidates.join(seats, "item"), threshold, shingle_words), "links")
+    candidates = texts.join(grouped.hint("shuffle_hash"), "key").dropDuplicates(["key"])
+    candidates = staged(candidates.drop("key"), "candidates")
+
+    cores = _cores(_in_blocks(candidates, block_shingles), threshold, shingle_words)
+    members = checkpoint(candidates.drop("text").join(cores, "item", "left"))
+    regrouped = members.withColumn("group", F.coalesce("core", "group"))
+    seats = _seats(nodes, checkpoint(_in_blocks(regrouped, block_shingles)))
+    seated = candidates.select("item", "copies", "text").join(seats, "item")
+    verified = _verify(seated, threshold, shingle_words).unionByName(_core_links(members))
+    verified = staged(verified, "links")
 
     links = verified.groupBy("item").agg(F.sum("links").alias("links"))
     rooted = items.join(connected_components(verified.select("item", "root")), "item", "left")
@@ -126,45 +128,69 @@ def _classify(
 def _sign(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     def sign(doc_ids: pa.Array, texts: pa.StringArray) -> tuple:
         digests = [hashlib.sha256(text).digest() for text in as_list(texts.cast(pa.binary()))]
-        words = split_words(texts)
-        codes, starts, sizes = _shingles(words, shingle_words)
-        word_keys = np.append(words.vocabulary_keys(), np.uint64(0))[codes]
-        keys = ngram_keys(word_keys, shingle_words)[starts]
-        return doc_ids, digests, sizes, forest.signatures(keys, sizes)
+        shingles = Shingles(texts, shingle_words)
+        signatures = forest.signatures(shingles.keys(), shingles.per_text)
+        return doc_ids, digests, shingles.per_text, signatures
 
     signed = map_blocks(docs, sign, "doc_id long, digest binary, n_shingles long, signature binary")
     return signed.withColumn("row", F.monotonically_increasing_id())
 
 
-def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pad texts to ``width`` words; return the codes, the shingles' starts and their counts."""
-    lengths = np.maximum(words.per_text, width)
-    offsets = offsets_of(lengths)
-    codes = np.full(offsets[-1], _NO_WORD, np.int32)
-    codes[ranges(offsets[:-1], words.per_text)] = words.codes
-    return codes, ranges(offsets[:-1], lengths - width + 1), lengths - width + 1
+def _crowded(nodes: DataFrame) -> DataFrame:
+    """Keep the rows of nodes with several items, and add the ``least`` of those."""
+    counts = nodes.groupBy("node").agg(F.min("item").alias("least"), F.count("*").alias("n"))
+    return checkpoint(lookup(nodes, counts.where(F.col("n") > 1).drop("n"), ["node"]))
 
 
-def _seats(nodes: DataFrame, items: DataFrame, block_shingles: int) -> DataFrame:
-    """Return ``item``, its ``block``, and each ``other`` block that it is compared with.
+def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Add how many ``blocks`` each member's group needs, and the ``block`` that it is dealt to."""
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
+    block = _block(F.pmod(F.xxhash64("item"), F.col("blocks")))
+    return lookup(members, sizes, ["group"]).withColumn("block", block)
+
 
-    An item joins the group of the least item that it shares a node with, so near copies mostly
-    land in one group, and most items sit in a single tile. A large group has several blocks.
+def _block(number: Column) -> Column:
+    return F.xxhash64("group", number)
+
+
+def _cores(candidates: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Return the ``core`` of the items that are very like the consensus of their block.
+
+    Jaccard distance is a metric, so texts within half the allowed distance of one set are all
+    linked. The blocks of a template come to the same consensus each on its own, and so name the
+    same core. A group of one block has nothing to gain.
     """
-    crowded = nodes.groupBy("node").agg(F.min("item").alias("least"), F.count("*").alias("n"))
-    nodes = checkpoint(lookup(nodes, crowded.where(F.col("n") > 1).drop("n"), ["node"]))
-    members = nodes.groupBy("item").agg(F.min("least").alias("group"))
-    members = members.join(items.select("item", "weight"), "item")
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
-    members = checkpoint(lookup(members.drop("weight"), sizes, ["group"]))
 
+    def find(block: pa.Table) -> pa.Table:
+        name, similarity = Shingles(block["text"].combine_chunks(), shingle_words).consensus()
+        close = block["item"].to_numpy()[similarity >= (1 + threshold) / 2]
+        return pa.table({"item": close, "core": np.full(len(close), name)})
+
+    large = candidates.where(F.col("blocks") > 1).select("block", "item", "text")
+    return large.groupBy("block").applyInArrow(find, "item long, core long")
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """Return the ``links`` of each item within its core, and the core's least item."""
+    inside = members.where(F.col("core").isNotNull())
+    cores = inside.groupBy("core").agg(F.sum("copies").alias("all"), F.min("item").alias("root"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return lookup(inside, cores, ["core"]).select("item", links, "root")
+
+
+def _seats(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """Return ``item``, its ``block``, and each ``other`` block that it is compared with.
+
+    Those are the blocks of the groups with which it shares a node, its own core apart.
+    """
     present = nodes.join(members, "item").select("node", "group", "blocks").distinct()
     met = lookup(nodes, present, ["node"]).select("item", "group", "blocks").distinct()
-    met = met.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    own = members.withColumn("number", F.pmod(F.xxhash64("item"), F.col("blocks")))
-    block = F.xxhash64("group", "number")
-    others = met.select("item", block.alias("other"))
-    return own.select("item", block.alias("block")).join(others, "item")
+    return (
+        met.join(members.select("item", "block", "core"), "item")
+        .where(~F.col("group").eqNullSafe(F.col("core")))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("item", "block", _block(F.col("number")).alias("other"))
+    )
 
 
 def _verify(seated: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
@@ -172,7 +198,7 @@ def _verify(seated: DataFrame, threshold: float, shingle_words: int) -> DataFram
 
     def verify(tile: pa.Table) -> pa.Table:
         items, copies, blocks = (tile[name].to_numpy() for name in ("item", "copies", "block"))
-        linked = jaccard_matrix(tile["text"].combine_chunks(), shingle_words) >= threshold
+        linked = Shingles(tile["text"].combine_chunks(), shingle_words).similarities() >= threshold
         np.fill_diagonal(linked, False)
         if tile["low"][0] != tile["high"][0]:
             linked &= blocks[:, None] != blocks
@@ -185,32 +211,6 @@ def _verify(seated: DataFrame, threshold: float, shingle_words: int) -> DataFram
     return tiles.applyInArrow(verify, "item long, links long, root long")
 
 
-def jaccard_matrix(texts: pa.StringArray, shingle_words: int) -> np.ndarray:
-    """Return the exact similarities of ``texts``; shingles are compared by words, not by hash."""
-    n = len(texts)
-    codes, starts, counts = _shingles(split_words(texts), shingle_words)
-    spelled = np.lib.stride_tricks.sliding_window_view(codes, shingle_words)[starts].ravel()
-    shingles = binary_array(spelled, np.arange(len(starts) + 1) * shingle_words)
-    numbers = shingles.dictionary_encode().indices.to_numpy().astype(np.int64)
-    entries = np.sort(numbers * n + np.repeat(np.arange(n), counts))
-    shingle, owner = np.divmod(entries[np.diff(entries, prepend=-1) > 0], n)
-    sizes = np.bincount(owner, minlength=n).astype(np.int32)
-
-    # Only shingles of two or more texts add to an overlap; multiply their incidence in slabs.
-    shared = np.bincount(shingle) > 1
-    column, owner = (np.cumsum(shared) - 1)[shingle[shared[shingle]]], owner[shared[shingle]]
-    slab_starts = np.arange(_SHINGLES_PER_PRODUCT, shared.sum(), _SHINGLES_PER_PRODUCT)
-    cuts = np.searchsorted(column, slab_starts)
-    overlap = np.zeros((n, n), np.int32)
-    for columns, owners in zip(np.split(column, cuts), np.split(owner, cuts)):
-        involved, row = np.unique(owners, return_inverse=True)
-        incidence = np.zeros((len(involved), _SHINGLES_PER_PRODUCT), np.float32)
-        incidence[row, columns % _SHINGLES_PER_PRODUCT] = 1
-        overlap[np.ix_(involved, involved)] += (incidence @ incidence.T).astype(np.int32)
-    np.fill_diagonal(overlap, sizes)
-    return overlap / (sizes[:, None] + sizes - overlap)
-
-
 def _least_connected(linked: np.ndarray, items: np.ndarray) -> np.ndarray:
     """Return for each item the least one that it reaches in the adjacency matrix ``linked``."""
     roots, waiting = items.copy(), linked.any(axis=1)

@@ -9,7 +9,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from fleetscope.llm import queries
+from fleetscope.llm import jaccard_join, queries
 from fleetscope.llm.components import connected_components
 from fleetscope.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from fleetscope.llm.lsh_forest import Forest
@@ -59,6 +59,22 @@ def test_a_hot_group_a_chain_and_borderline_pairs_over_many_tiles(spark):
     assert classes == brute_force(rows)
 
 
+def test_the_pairs_of_a_large_template_are_counted_without_being_compared(spark, monkeypatch):
+    rng, template = random.Random(0), words_of(prose(30, 200))
+    texts = [edited(template, rng, 1) for _ in range(600)]
+    texts += [edited(template, rng, edits) for edits in (3, 4, 4, 5, 6)] + texts[:20]
+    rows, verify, seats = list(enumerate(texts)), jaccard_join._verify, []
+
+    def counting(seated, *parameters):
+        seats.append(seated.count())
+        return verify(seated, *parameters)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    classes = similarity_classes(documents(spark, rows), block_shingles=20_000)
+    assert tuples(classes) == brute_force(rows)
+    assert seats[0] < 2 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
 
