@@ -23,8 +23,8 @@ _LEAST_TEXT_BYTES = 512
 
 
 def whole_text() -> Column:
-    """Return the ``text`` column with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """Return the ``text`` column with null read as empty and broken UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

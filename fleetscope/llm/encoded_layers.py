@@ -46,7 +46,7 @@ _DECOMPRESSORS = {
     "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS | 16),
     "zlib": zlib.decompressobj,
     "bzip2": bz2.BZ2Decompressor,
-    "xz": lzma.LZMADecompressor,
+    "xz": lambda: lzma.LZMADecompressor(memlimit=2**27),
 }
 _FEED_BYTES = 64
 

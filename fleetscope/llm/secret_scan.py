@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.blocks import as_list, map_blocks
+from fleetscope.llm.blocks import as_list, map_blocks, whole_text
 from fleetscope.llm.encoded_layers import Layer, unwrap
 
 # What each kind of secret looks like, and the least length of the pattern's last group.
@@ -62,9 +62,10 @@ def redact_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
     """
 
     def redact(texts: pa.Array) -> pa.Array:
-        return pa.array([text and _masked(text, mask) for text in as_list(texts)], pa.string())
+        return pa.array([_masked(text, mask) for text in as_list(texts)], pa.string())
 
-    return docs.withColumn("text", F.arrow_udf(redact, "string")(F.col("text").cast("string")))
+    redacted = F.arrow_udf(redact, "string")(whole_text())
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
 
 
 def find_secrets(text: str) -> list[Finding]:

@@ -51,6 +51,13 @@ def test_round_trip(spark, name, rows):
     )
 
 
+def test_broken_utf8_is_read_with_replacement_characters(spark):
+    # The middle byte is corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks_in()), ranks_in())
+    assert decoded.first().decoded.decode() == "a\N{REPLACEMENT CHARACTER}b"
+
+
 def test_ids_that_stand_for_nothing_decode_to_null(spark):
     rows = [(1, [64, 65]), (2, None), (3, [64, None]), (4, [-1]), (5, [10**6]), (6, [])]
     encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>").coalesce(1)
