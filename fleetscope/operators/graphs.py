@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.operators.joins import fits_broadcast, lookup
 from fleetscope.operators.rows import stack
-from fleetscope.session import checkpoint
+from fleetscope.session import checkpoint, measured_checkpoint
 
 # Doubling the stride may multiply the hops by this much for each pass made at the old stride.
 _GROWTH_PER_PASS = 4
@@ -39,13 +39,11 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, graph: Sequence[str])
             {"node": F.col("target"), "distance": F.col("distance") + stride}
         )
         candidates = found.unionByName(landed.drop("target"))
-        found = checkpoint(candidates.groupBy(*key).agg(F.min("distance").alias("distance")))
+        nearest = candidates.groupBy(*key).agg(F.min("distance").alias("distance"))
         searched += stride
-        going = checkpoint(found.where(F.col("distance") == searched).select(*graph).distinct())
-        n_going, is_small = going.agg(F.count("*"), fits_broadcast(graph)).first()
-        if not n_going:
-            return stack([found, *finished])
-        going = F.broadcast(going) if is_small else going
+        found, going = end_pass(nearest, F.col("distance") == searched, graph)
+        if going is None:
+            return checkpoint(stack([found, *finished]))
         finished.append(lookup(found, going, graph, "left_anti"))
         found, hops = (lookup(rows, going, graph, "left_semi") for rows in (found, strides))
         allowed_growth += _GROWTH_PER_PASS
@@ -55,6 +53,18 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, graph: Sequence[str])
             stride, allowed_growth = stride * 2, 0
 
 
+def end_pass(
+    rows: DataFrame, goes_on: Column, graph: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """Checkpoint ``rows``; also return, to join with, the graphs in which any row ``goes_on``."""
+    fits = fits_broadcast(graph, where=goes_on)
+    rows, any_going, is_small = measured_checkpoint(rows, F.bool_or(goes_on), fits)
+    if not any_going:
+        return rows, None
+    going = rows.where(goes_on).select(*graph)
+    return rows, F.broadcast(going) if is_small else going.distinct()
+
+
 def count_hops(hops: DataFrame, graph: Sequence[str]) -> tuple[int, float]:
     """Count the ``(node, target)`` hops and, from the degrees, the ways to take two in a row."""
     ends = hops.select(*graph, F.posexplode(F.array("node", "target")).alias("arrives", "end"))

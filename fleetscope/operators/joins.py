@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.columns import ColumnOrName, or_zero
 from fleetscope.operators.ranking import first_per_group, top_k
-from fleetscope.session import checkpoint
+from fleetscope.session import measured_checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 _FIELD_OVERHEAD_BYTES = 16
@@ -43,10 +43,12 @@ def fan_out(
     side of ``table`` is repeated for each part.
     """
     sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / portion).alias("_parts"))
-    hot = checkpoint(sizes.where(F.col("_parts") > 1))
-    if hot.isEmpty():
+    hot, n_hot, is_small = measured_checkpoint(
+        sizes.where(F.col("_parts") > 1), F.count("*"), fits_broadcast(sizes.columns)
+    )
+    if not n_hot:
         return lookup(rows, table, on)
-    hot, parts = broadcast_if_small(hot), F.coalesce("_parts", F.lit(1))
+    hot, parts = F.broadcast(hot) if is_small else hot, F.coalesce("_parts", F.lit(1))
     salted = lookup(rows, hot, on, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), parts).alias("_salt")
     )
@@ -66,10 +68,12 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(table) if is_small else table
 
 
-def fits_broadcast(columns: Sequence[str], limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Column:
-    """Return an aggregate that tells whether ``columns`` of all rows stay within the limit."""
-    content = F.octet_length(F.struct(*columns).cast("string"))
-    return or_zero(F.sum(content + _FIELD_OVERHEAD_BYTES * len(columns))) <= limit_bytes
+def fits_broadcast(
+    columns: Sequence[str], limit_bytes: int = BROADCAST_LIMIT_BYTES, where: Column | bool = True
+) -> Column:
+    """Return an aggregate: whether ``columns`` of the rows ``where`` stay within the limit."""
+    size = F.octet_length(F.struct(*columns).cast("string")) + _FIELD_OVERHEAD_BYTES * len(columns)
+    return or_zero(F.sum(F.when(F.lit(where), size))) <= limit_bytes
 
 
 def top_n_per_parent(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.text import pad_left
-from fleetscope.operators.graphs import count_hops
+from fleetscope.operators.graphs import count_hops, end_pass
 from fleetscope.operators.joins import lookup
 from fleetscope.session import checkpoint
 from fleetscope.sources.schemas import PLAN
@@ -66,23 +66,23 @@ def _trails_from_root(operators: DataFrame, max_depth: int) -> DataFrame:
             {"trail": F.array(F.lit(ROOT_OPERATOR)), "from_root": F.lit(True)}
         )
     )
-    length, searched, most_spans = 1, 0, None
+    length, searched, most_spans, of_all_plans = 1, 0, None, spans
     while searched < max_depth:
         ends = trail[0].alias("node"), F.element_at(trail, -1).alias("target")
         n_spans, n_doubled = count_hops(spans.select(*PLAN, *ends), PLAN)
-        if not n_spans:
-            break
         most_spans = most_spans or _SPANS_PER_EDGE * n_spans
         paths, doubles = found.where(depth > searched - length), n_doubled <= most_spans
         if doubles:
             paths = paths.unionByName(spans, allowMissingColumns=True)
-        longer = checkpoint(_extended(paths, spans, length, max_depth))
-        deepest, searched = longer.where("from_root"), searched + length
-        found = found.unionByName(deepest)
+        searched += length
+        is_deepest = F.col("from_root") & (depth == searched)
+        longer, going = end_pass(_extended(paths, spans, length, max_depth), is_deepest, PLAN)
+        found = found.unionByName(longer.where("from_root"))
+        if going is None:
+            break
         if doubles:
-            spans, length = longer.where(~F.col("from_root")), 2 * length
-        going = deepest.where(depth == searched).select(*PLAN).distinct()
-        spans = checkpoint(lookup(spans, going, PLAN, "left_semi"))
+            of_all_plans, length = longer.where(~F.col("from_root")), 2 * length
+        spans = lookup(of_all_plans, going, PLAN, "left_semi")
     return found.drop("from_root")
 
 

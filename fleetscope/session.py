@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
@@ -70,6 +70,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, *aggregates: Column) -> tuple:
+    """Return the ``checkpoint`` of ``rows``, then ``aggregates`` of them from the same pass."""
+    named, observed = [one.alias(f"_{at}") for at, one in enumerate(aggregates)], Observation()
+    kept = checkpoint(rows.observe(observed, *named))
+    return kept, *(observed.get[f"_{at}"] for at in range(len(named)))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, wait for all, and return their results."""
     with ThreadPoolExecutor() as pool:
