@@ -17,11 +17,21 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.blocks import as_list, even_slices, map_blocks, offsets_of, per_worker, ranges
+from fleetscope.llm.blocks import (
+    as_list,
+    binary_array,
+    even_slices,
+    map_blocks,
+    offsets_of,
+    per_worker,
+    raw_bytes,
+)
 
 # The pattern by which GPT-2 and its descendants cut text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
 _NO_MERGE = np.iinfo(np.int32).max
 _REPLAY_BYTES = 8 * 2**20
 _IDS_PER_BATCH = 2**20
@@ -41,20 +51,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     and nothing is shuffled. Every row gives a row; an empty or null text has no ids.
     """
     table = per_worker(docs.sparkSession, MergeTable, ranks)
-    splitter = regex.compile(pattern)
 
     def encode_block(doc_ids: pa.Array, texts: pa.StringArray) -> tuple:
-        code_of, codes, bounds = defaultdict(count().__next__), array("i"), [0]
-        for text in as_list(texts):
-            codes.extend(map(code_of.__getitem__, splitter.findall(text)))
-            bounds.append(len(codes))
-        tokens, offsets = replay_merges([word.encode() for word in code_of], table())
-        codes = np.asarray(codes)
-        lengths = np.diff(offsets)[codes]
-        ids = tokens[ranges(offsets[codes], lengths)]
-        return doc_ids, pa.ListArray.from_arrays(offsets_of(lengths)[bounds].astype(np.int32), ids)
+        return doc_ids, _encoded(texts, pattern, table())
 
-    return map_blocks(docs, encode_block, "doc_id long, ids array<int>", _REPLAY_BYTES)
+    return map_blocks(docs, encode_block, _ENCODED, _REPLAY_BYTES)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -64,21 +65,26 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     spellings = per_worker(encoded.sparkSession, _spellings, ranks)
 
-    def decode_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        lists, known = batch["ids"], spellings()
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        tokens = known.take(pa.array(ids, mask=(ids < 0) | (ids >= len(known))))
-        offsets = offsets_of(_lengths(lists)).astype(np.int32)
-        spelled = pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null())
-        return batch.append_column("decoded", pc.binary_join(spelled, b""))
-
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in even_slices(_lengths(batch["ids"]), _IDS_PER_BATCH):
-                yield decode_batch(batch[first:last])
+                some = batch[first:last]
+                yield some.append_column("decoded", _decoded(some["ids"], spellings()))
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(over_partition, "doc_id long, ids array<int>, decoded binary")
+    return rows.mapInArrow(over_partition, _DECODED)
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Return what ``decode`` gives after ``encode``, with one Python worker per task, not two."""
+    table = per_worker(docs.sparkSession, MergeTable, ranks)
+    spellings = per_worker(docs.sparkSession, _spellings, ranks)
+
+    def both_ways(doc_ids: pa.Array, texts: pa.StringArray) -> tuple:
+        ids = _encoded(texts, pattern, table())
+        return doc_ids, ids, _decoded(ids, spellings())
+
+    return map_blocks(docs, both_ways, _DECODED, _REPLAY_BYTES)
 
 
 class MergeTable:
@@ -197,6 +203,24 @@ def _without_overlaps(heads: np.ndarray, after: np.ndarray) -> np.ndarray:
     return heads[(steps - chain_start) % 2 == 0]
 
 
+def _encoded(texts: pa.StringArray, pattern: str, table: MergeTable) -> pa.ListArray:
+    split = regex.compile(pattern).findall
+    code_of, codes, bounds = defaultdict(count().__next__), array("i"), [0]
+    for text in as_list(texts):
+        codes.extend(map(code_of.__getitem__, split(text)))
+        bounds.append(len(codes))
+    of_words = binary_array(*replay_merges([word.encode() for word in code_of], table))
+    ids, offsets = raw_bytes(of_words.take(np.asarray(codes)))
+    return pa.ListArray.from_arrays(offsets[bounds] // 4, ids.view(np.int32))
+
+
+def _decoded(lists: pa.ListArray, spellings: pa.BinaryArray) -> pa.BinaryArray:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
+    offsets = offsets_of(_lengths(lists)).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
+
+
 def _spellings(ranks: dict[bytes, int]) -> pa.BinaryArray:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())

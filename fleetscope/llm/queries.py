@@ -70,8 +70,7 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Encode every document by byte-level BPE, and decode the ids again."""
     ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = byte_pairs.encode(read_input(spark, data_dir, "documents"), ranks)
-    return byte_pairs.decode(encoded, ranks).select(
+    return byte_pairs.round_trip(read_input(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -49,6 +49,7 @@ def test_round_trip(spark, name, rows):
     assert Counter((r.doc_id, tuple(r.ids), r.decoded) for r in decoded.collect()) == Counter(
         (doc_id, tuple(encode(text or "")), (text or "").encode()) for doc_id, text in rows
     )
+    assert byte_pairs.round_trip(documents(spark, rows), ranks).collect() == decoded.collect()
 
 
 def test_broken_utf8_is_read_with_replacement_characters(spark):
