@@ -53,8 +53,8 @@ def _trails_from_root(operators: DataFrame, max_depth: int) -> DataFrame:
     ``spans`` are the paths of exactly ``length`` steps from any operator. Appending them to the
     deepest paths from the root finds the next ``length`` levels at once, and appending them to
     each other doubles ``length``, so 100 levels take seven joins. Where shared children would
-    multiply the spans, ``length`` stays as it is instead: they never outnumber the edges by more
-    than a fixed factor. The spans of a plan whose walk has ended are dropped.
+    multiply the spans, ``length`` stays as it is until the walks of those plans have ended. So
+    the spans never outnumber the edges by more than a fixed factor.
     """
     trail, depth = F.col("trail"), F.size("trail") - 1
     feeding = F.filter("streams", lambda s: (s.source_id > 0) & s.object_name.isNull())
@@ -66,7 +66,7 @@ def _trails_from_root(operators: DataFrame, max_depth: int) -> DataFrame:
             {"trail": F.array(F.lit(ROOT_OPERATOR)), "from_root": F.lit(True)}
         )
     )
-    length, searched, most_spans, of_all_plans = 1, 0, None, spans
+    length, searched, most_spans = 1, 0, None
     while searched < max_depth:
         ends = trail[0].alias("node"), F.element_at(trail, -1).alias("target")
         n_spans, n_doubled = count_hops(spans.select(*PLAN, *ends), PLAN)
@@ -81,8 +81,9 @@ def _trails_from_root(operators: DataFrame, max_depth: int) -> DataFrame:
         if going is None:
             break
         if doubles:
-            of_all_plans, length = longer.where(~F.col("from_root")), 2 * length
-        spans = lookup(of_all_plans, going, PLAN, "left_semi")
+            spans, length = longer.where(~F.col("from_root")), 2 * length
+        else:
+            spans = checkpoint(lookup(spans, going, PLAN, "left_semi"))
     return found.drop("from_root")
 
 
