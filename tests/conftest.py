@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 import pytest
 
 from fleetscope.session import local_session
@@ -11,16 +13,19 @@ from tests.support import data_dir
 
 # The jobs here are too short to repay the JVM's optimising compiler.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Without its native library, Hadoop starts a process for every file that it writes.
+QUICK_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    options = f"{QUICK_COMPILER} {QUICK_PROCESSES} -Dderby.system.home={folder}"
     session = local_session(
         8,
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": options,
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # A zone with daylight saving time, on which no result may depend.
             "spark.sql.session.timeZone": "America/New_York",

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -83,6 +84,13 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
         assert all(_same(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
 
 
+def side_by_side(spark: SparkSession, folder: str, queries: Iterable[Callable]) -> Callable:
+    """Run slow queries together, as one leaves most cores idle; return their results by name."""
+    with ThreadPoolExecutor(6) as pool:
+        running = {query.__name__: pool.submit(query, spark, folder) for query in queries}
+    return lambda name: running[name].result()
+
+
 def final_plan(result: DataFrame) -> str:
     """Run ``result`` and return the physical plan that adaptive execution settled on."""
     result.collect()
