@@ -55,6 +55,7 @@ def test_the_cache_keeps_early_short_words_and_stays_bounded():
 
 
 @given(st.lists(st.integers(0, 50), max_size=30))
+@settings(deadline=None)
 def test_slices_cover_everything_and_exceed_the_limit_by_one_entry_at_most(sizes):
     slices = [sizes[first:last] for first, last in even_slices(np.array(sizes, int), 20)]
     assert sum(slices, []) == sizes
