@@ -7,6 +7,7 @@ spanning forest, so the pairs within a large group are counted but never become
 
 The largest groups tend to be one template with small changes. Their *core*, the items so close
 to the template that they must all be linked, is counted without comparing its pairs at all.
+Texts that only share boilerplate are parted before they form a group; see ``crowds``.
 """
 
 from __future__ import annotations
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from fleetscope.functions.columns import or_zero
 from fleetscope.llm.blocks import as_list, ids_and_texts, map_blocks, whole_text
 from fleetscope.llm.components import connected_components
+from fleetscope.llm.crowds import split_crowds
 from fleetscope.llm.lsh_forest import Forest
 from fleetscope.llm.shingles import Shingles
 from fleetscope.llm.staging import staged
 from fleetscope.operators.joins import lookup
 from fleetscope.operators.ranking import first_per_group
-from fleetscope.session import checkpoint
+from fleetscope.session import checkpoint, measured_checkpoint
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -99,22 +101,19 @@ def _classify(
     )
     signed = rows.select(F.col("row").alias("item"), "signature")
     signed = signed.join(items.select("item").hint("shuffle_hash"), "item", "left_semi")
-    nodes = _crowded(forest.shared_nodes(signed, threshold))
+    nodes, largest = _with_company(forest.shared_nodes(signed, threshold))
 
-    # An item joins the group of the least item that it shares a node with, so near copies mostly
-    # land in one group. Of all copies, only the row that stands for the item gives its text.
-    grouped = items.join(nodes.groupBy("item").agg(F.min("least").alias("group")), "item")
+    # Of all copies, only the row that stands for the item gives its text.
+    proposed = items.join(nodes.select("item").distinct(), "item")
     texts = ids_and_texts(docs).select(_row_key(_text_digest()).alias("key"), "text")
-    candidates = texts.join(grouped.hint("shuffle_hash"), "key").dropDuplicates(["key"])
+    candidates = texts.join(proposed.hint("shuffle_hash"), "key").dropDuplicates(["key"])
     candidates = staged(candidates.drop("key"), "candidates")
 
-    cores = _cores(_in_blocks(candidates, block_shingles), threshold, shingle_words)
-    members = checkpoint(candidates.drop("text").join(cores, "item", "left"))
-    regrouped = members.withColumn("group", F.coalesce("core", "group"))
-    seats = _seats(nodes, checkpoint(_in_blocks(regrouped, block_shingles)))
-    seated = candidates.select("item", "copies", "text").join(seats, "item")
-    verified = _verify(seated, threshold, shingle_words).unionByName(_core_links(members))
-    verified = staged(verified, "links")
+    if largest > (block_items := block_shingles // _LEAST_WEIGHT):
+        is_crowd = F.col("n_items") > block_items
+        parted = split_crowds(nodes.where(is_crowd), candidates, threshold, shingle_words)
+        nodes, _ = _with_company(nodes.where(~is_crowd).select("node", "item").union(parted))
+    verified = _links(candidates, nodes, threshold, shingle_words, block_shingles)
 
     links = verified.groupBy("item").agg(F.sum("links").alias("links"))
     rooted = items.join(connected_components(verified.select("item", "root")), "item", "left")
@@ -136,10 +135,34 @@ def _sign(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     return signed.withColumn("row", F.monotonically_increasing_id())
 
 
-def _crowded(nodes: DataFrame) -> DataFrame:
-    """Keep the rows of nodes with several items, and add the ``least`` of those."""
-    counts = nodes.groupBy("node").agg(F.min("item").alias("least"), F.count("*").alias("n"))
-    return checkpoint(lookup(nodes, counts.where(F.col("n") > 1).drop("n"), ["node"]))
+def _with_company(nodes: DataFrame) -> tuple[DataFrame, int]:
+    """Keep the nodes with several items, adding ``n_items`` and the ``least``; return the most."""
+    counts = nodes.groupBy("node").agg(F.min("item").alias("least"), F.count("*").alias("n_items"))
+    shared = lookup(nodes, counts.where(F.col("n_items") > 1), ["node"])
+    return measured_checkpoint(shared, or_zero(F.max("n_items")))
+
+
+def _links(
+    candidates: DataFrame,
+    nodes: DataFrame,
+    threshold: float,
+    shingle_words: int,
+    block_shingles: int,
+) -> DataFrame:
+    """Compare the candidates that share a node; return rows of ``item``, ``links`` and ``root``.
+
+    An item joins the group of the least item that it shares a node with, so near copies mostly
+    land in one group.
+    """
+    groups = checkpoint(nodes.groupBy("item").agg(F.min("least").alias("group")))
+    grouped, texts = candidates.drop("text").join(groups, "item"), candidates.drop("weight")
+    large = _in_blocks(grouped, block_shingles).where(F.col("blocks") > 1).select("item", "block")
+    cores = _cores(texts.join(large, "item"), threshold, shingle_words)
+    members = checkpoint(grouped.join(cores, "item", "left"))
+    regrouped = members.withColumn("group", F.coalesce("core", "group"))
+    seats = _seats(nodes, checkpoint(_in_blocks(regrouped, block_shingles)))
+    verified = _verify(texts.join(seats, "item"), threshold, shingle_words)
+    return staged(verified.unionByName(_core_links(members)), "links")
 
 
 def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -166,8 +189,8 @@ def _cores(candidates: DataFrame, threshold: float, shingle_words: int) -> DataF
         close = block["item"].to_numpy()[similarity >= (1 + threshold) / 2]
         return pa.table({"item": close, "core": np.full(len(close), name)})
 
-    large = candidates.where(F.col("blocks") > 1).select("block", "item", "text")
-    return large.groupBy("block").applyInArrow(find, "item long, core long")
+    blocks = candidates.select("block", "item", "text").groupBy("block")
+    return blocks.applyInArrow(find, "item long, core long")
 
 
 def _core_links(members: DataFrame) -> DataFrame:

@@ -30,6 +30,15 @@ class Shingles:
         word_keys = np.append(self._words.vocabulary_keys(), np.uint64(0))[self._codes]
         return ngram_keys(word_keys, self._width)[self._starts]
 
+    def holdings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return, shingle by shingle, its signed key, each text that has it, and how many do."""
+        numbers = self._numbers()
+        shingle, owner = self._memberships(numbers)
+        holders = np.bincount(shingle)
+        keys = np.empty(len(holders), np.uint64)
+        keys[numbers] = self.keys()
+        return keys[shingle].view(np.int64), owner, holders[shingle]
+
     def similarities(self) -> np.ndarray:
         """Return the Jaccard similarity of every two texts."""
         n, (shingle, owner) = len(self.per_text), self._memberships(self._numbers())

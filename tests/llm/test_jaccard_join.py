@@ -59,22 +59,38 @@ def test_a_hot_group_a_chain_and_borderline_pairs_over_many_tiles(spark):
     assert classes == brute_force(rows)
 
 
-def test_the_pairs_of_a_large_template_are_counted_without_being_compared(spark, monkeypatch):
-    rng, template = random.Random(0), words_of(prose(30, 200))
-    texts = [edited(template, rng, 1) for _ in range(600)]
-    texts += [edited(template, rng, edits) for edits in (3, 4, 4, 5, 6)] + texts[:20]
-    rows, verify, seats = list(enumerate(texts)), jaccard_join._verify, []
+@pytest.fixture
+def seats(monkeypatch):
+    """A list that receives the number of texts sent to tiles."""
+    verify, counts = jaccard_join._verify, []
 
     def counting(seated, *parameters):
-        seats.append(seated.count())
+        counts.append(seated.count())
         return verify(seated, *parameters)
 
     monkeypatch.setattr(jaccard_join, "_verify", counting)
+    return counts
+
+
+def test_the_pairs_of_a_large_template_are_counted_without_being_compared(spark, seats):
+    rng, template = random.Random(0), words_of(prose(30, 200))
+    texts = [edited(template, rng, 1) for _ in range(600)]
+    texts += [edited(template, rng, edits) for edits in (3, 4, 4, 5, 6)] + texts[:20]
+    rows = list(enumerate(texts))
     classes = similarity_classes(documents(spark, rows), block_shingles=20_000)
     assert tuples(classes) == brute_force(rows)
     assert seats[0] < 2 * len(rows)
 
 
+def test_pages_that_only_share_a_footer_are_not_compared(spark, seats):
+    footer = prose(0, 120)
+    texts = [prose(seed, 32) + footer for seed in range(1, 501)]
+    rows = list(enumerate([*texts, *(text + "again" for text in texts[:10]), footer, footer + "x"]))
+    classes = similarity_classes(documents(spark, rows), block_shingles=2048)
+    assert tuples(classes) == brute_force(rows)
+    assert seats[0] < len(rows)
+
+
 def test_an_empty_table(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
 
