@@ -30,6 +30,22 @@ from fleetscope.llm.blocks import (
 # The pattern by which GPT-2 and its descendants cut text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added after Unicode 16; to tiktoken they are still unassigned.
+_NEWER_CHARACTER = (
+    r"[\x{558}\x{58B}-\x{58C}\x{88F}\x{C5C}\x{CDC}\x{208F}\x{209D}-\x{209F}\x{A7CE}-\x{A7CF}"
+    r"\x{A7D2}\x{A7D4}\x{A7DD}\x{A7E2}\x{A7F1}\x{AB6C}-\x{AB6D}\x{107BB}-\x{107BF}"
+    r"\x{10940}-\x{10959}\x{10EC5}-\x{10EC7}\x{10ED9}-\x{10EEE}\x{11B0A}\x{11DB0}-\x{11DDB}"
+    r"\x{11DE0}-\x{11DE9}\x{11DF1}\x{1246F}\x{12475}-\x{1247F}\x{12550}-\x{12686}"
+    r"\x{16EA0}-\x{16EB8}\x{16EBB}-\x{16ED3}\x{16FF2}-\x{16FF6}\x{187F8}-\x{187FF}"
+    r"\x{18CD6}-\x{18CDA}\x{18D09}-\x{18D20}\x{18D80}-\x{18DF2}\x{18E00}-\x{19191}"
+    r"\x{191A0}-\x{191D2}\x{1B123}-\x{1B128}\x{1B168}\x{1D6A6}\x{1DF1F}-\x{1DF24}"
+    r"\x{1DF2B}-\x{1DF81}\x{1DF90}-\x{1DF96}\x{1DFCD}-\x{1DFFF}\x{1E6C0}-\x{1E6DE}"
+    r"\x{1E6E0}-\x{1E6E2}\x{1E6E4}-\x{1E6E5}\x{1E6E7}-\x{1E6ED}\x{1E6F0}-\x{1E6F4}"
+    r"\x{1E6FE}-\x{1E6FF}\x{2B73A}-\x{2B73F}\x{2B81E}\x{2CEA2}-\x{2CEAD}\x{323B0}-\x{33479}"
+    r"\x{3D000}-\x{3FC3F}]"
+)
+_UNASSIGNED = "\uffff"
+
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, decoded binary"
 _NO_MERGE = np.iinfo(np.int32).max
@@ -203,11 +219,21 @@ def _without_overlaps(heads: np.ndarray, after: np.ndarray) -> np.ndarray:
     return heads[(steps - chain_start) % 2 == 0]
 
 
+def _split(texts: pa.StringArray, pattern: str) -> Iterator[list[str]]:
+    """Yield the words of each text, with characters classed as tiktoken classes them."""
+    word, has_newer = regex.compile(pattern), pc.match_substring_regex(texts, _NEWER_CHARACTER)
+    for text, needs_mask in zip(as_list(texts), has_newer.to_pylist()):
+        if needs_mask:
+            masked = pc.replace_substring_regex(text, _NEWER_CHARACTER, _UNASSIGNED).as_py()
+            yield [text[match.start() : match.end()] for match in word.finditer(masked)]
+        else:
+            yield word.findall(text)
+
+
 def _encoded(texts: pa.StringArray, pattern: str, table: MergeTable) -> pa.ListArray:
-    split = regex.compile(pattern).findall
     code_of, codes, bounds = defaultdict(count().__next__), array("i"), [0]
-    for text in as_list(texts):
-        codes.extend(map(code_of.__getitem__, split(text)))
+    for words in _split(texts, pattern):
+        codes.extend(map(code_of.__getitem__, words))
         bounds.append(len(codes))
     of_words = binary_array(*replay_merges([word.encode() for word in code_of], table))
     ids, offsets = raw_bytes(of_words.take(np.asarray(codes)))

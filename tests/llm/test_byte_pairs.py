@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from hashlib import sha256
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,6 +54,14 @@ def test_round_trip(spark, name, rows):
     assert byte_pairs.round_trip(documents(spark, rows), ranks).collect() == decoded.collect()
 
 
+def test_every_letter_and_digit_ends_a_word_as_in_the_library(spark):
+    # The apostrophe goes with the "s" only after what counts as a letter or a digit.
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    text, ranks = "'s".join(characters), ranks_in()
+    [encoded] = byte_pairs.encode(documents(spark, [(1, text)], partitions=1), ranks).collect()
+    assert np.array_equal(encoded.ids, library_encoder(ranks)(text))
+
+
 def test_broken_utf8_is_read_with_replacement_characters(spark):
     # The middle byte is corrupted on purpose.
     docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
