@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.catalog import grants, objects, row_size
+from fleetscope.catalog import grants, objects, redundancy, row_size
 from fleetscope.sources.inputs import read_input
 
 
@@ -28,6 +28,11 @@ def index_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.index_signatures(read_input(spark, data_dir, "catalog_tables"))
 
 
+def redundant_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the indexes that another index of the same table makes superfluous."""
+    return redundancy.redundant_indexes(read_input(spark, data_dir, "catalog_tables"))
+
+
 def table_size_and_compression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each table's size, reclaimable space and compression ratio per node."""
     return objects.table_sizes(read_input(spark, data_dir, "catalog_tables"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetscope.functions.times import SECONDS_PER_HOUR
 from fleetscope.sources.inputs import read_input
 from fleetscope.sources.store import Store
-from fleetscope.trends import daily, forecast, intervals
+from fleetscope.trends import daily, forecast, intervals, silences
 from fleetscope.trends.baseline import Baseline, latest_poll, most_read_since
 
 BASELINE_TIME = datetime(2025, 2, 1)
@@ -80,3 +80,13 @@ def daily_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def tablespace_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each tablespace's size and when its free pages run out."""
     return forecast.tablespace_growth(read_input(spark, data_dir, "db_samples"))
+
+
+def table_last_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell when each table was last read and last changed, to find those that lie idle."""
+    return silences.last_use(read_input(spark, data_dir, "table_samples"))
+
+
+def daily_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per host and day the gaps between its samples and those that arrived late."""
+    return silences.poll_coverage(read_input(spark, data_dir, "db_samples"))
