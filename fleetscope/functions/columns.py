@@ -16,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def identifier(name: str) -> str:
+    """Quote ``name``, so that dots and other signs in it are not read as syntax."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def first_case(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
     """Return the result of the first ``(condition, result)`` pair whose condition is true."""
     chain = None

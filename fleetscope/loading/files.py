@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType, TimestampType
 
+from fleetscope.functions.columns import identifier
 from fleetscope.loading.loads import Mode, writer
 from fleetscope.profiling.exact import basic_statistics, value_counts
 from fleetscope.session import checkpoint, run_together
@@ -87,7 +88,7 @@ def load_files(
     entry = records.agg(*map(F.lit, (name, files, mode)), *counts, F.current_timestamp())
     store.table("load_log", _LOAD_LOG).append(entry.toDF(*_LOAD_LOG.schema.names))
 
-    in_hex = {f.name: F.hex(f.name) for f in schema if isinstance(f.dataType, BinaryType)}
+    in_hex = {f.name: F.hex(identifier(f.name)) for f in schema if f.dataType == BinaryType()}
     values = value_counts(target.read().withColumns(in_hex), schema.names)
     store.save(f"{name}_statistics", basic_statistics(values, schema.names))
     return target.read()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.arithmetic import quotient, wide
+from fleetscope.functions.columns import identifier
 from fleetscope.operators.ranking import sum_before, top_k
 
 _COLUMN = ["column_name"]
@@ -35,7 +36,7 @@ def value_counts(
 
     def cell(name: str) -> Column:
         values = {slot: F.lit(None).cast(data_type) for data_type, slot in slots.items()}
-        values[slots[types[name]]] = F.col(name)
+        values[slots[types[name]]] = F.col(identifier(name))
         named = [value.alias(slot) for slot, value in values.items()]
         return F.struct(F.lit(name).alias("column_name"), *named)
 

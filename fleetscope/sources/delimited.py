@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from fleetscope.functions.columns import ColumnOrName
+from fleetscope.functions.columns import ColumnOrName, identifier
 from fleetscope.functions.text import or_empty
 from fleetscope.functions.times import dotted_text, from_dotted_text
 from fleetscope.operators.rows import sort_evenly
@@ -50,7 +50,7 @@ class Dialect:
         return F.when(is_sound, F.transform(pieces, lambda piece: self._unquoted(piece)))
 
     def _field_text(self, field: StructField) -> Column:
-        value, quote = F.col("`" + field.name.replace("`", "``") + "`"), F.lit(self.quote)
+        value, quote = F.col(identifier(field.name)), F.lit(self.quote)
         match field.dataType:
             case IntegralType():
                 return value.cast("string")

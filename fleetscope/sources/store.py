@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetscope.functions.columns import is_true
+from fleetscope.functions.columns import identifier, is_true
 from fleetscope.operators.joins import lookup
 from fleetscope.operators.rows import conformed
 from fleetscope.session import scratch_folder
@@ -65,7 +65,7 @@ class Store:
         self.spark = spark
         self.database = database
         placed = f"LOCATION {sql_literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {placed}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {placed}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Store:
@@ -75,7 +75,7 @@ class Store:
 
     def qualified(self, name: str) -> str:
         """Return the name by which SQL knows the table or view ``name``."""
-        return f"{_identifier(self.database)}.{_identifier(name)}"
+        return f"{identifier(self.database)}.{identifier(name)}"
 
     def table(self, name: str, layout: Layout) -> Table:
         """Open a table for writing: create it if missing, else finish any interrupted change."""
@@ -134,7 +134,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """Return the stored rows, with the columns in their declared order."""
-        return self.spark.table(self.name).select(*self.layout.schema.names)
+        return self.spark.table(self.name).select(*map(identifier, self.layout.schema.names))
 
     def partitions_of(self, rows: DataFrame) -> Column:
         """Return a filter that keeps, and prunes to, the partitions into which ``rows`` fall."""
@@ -233,7 +233,7 @@ class Table:
 
     def _create(self) -> None:
         layout = self.layout
-        partition_by = ", ".join(map(_identifier, layout.partition_by))
+        partition_by = ", ".join(map(identifier, layout.partition_by))
         self.spark.sql(
             f"CREATE TABLE {self.name} ({layout.schema.toDDL()}) USING {layout.file_format} "
             f"OPTIONS (compression '{layout.compression}', partitionOverwriteMode 'dynamic') "
@@ -262,7 +262,8 @@ class Table:
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         _isolate_task_output(rows.sparkSession)
-        rows.select(*self._stored_order).write.insertInto(self.name, overwrite=overwrite)
+        in_order = rows.select(*map(identifier, self._stored_order))
+        in_order.write.insertInto(self.name, overwrite=overwrite)
         # A stream writes through a copy of the session, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 
@@ -337,10 +338,6 @@ def _isolate_task_output(spark: SparkSession) -> None:
         spark.conf.set(_ATTEMPT_SETTING, 1 + secrets.randbits(30))
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _partition_label(columns: Sequence[str]) -> Column:
     """Name a row's partition in JSON. Spark prunes on it, as it reads partition columns only."""
     if not columns:
@@ -355,5 +352,5 @@ def _parse_partition(path: str) -> Partition:
 
 
 def _partition_clause(partition: Partition) -> str:
-    values = (f"{_identifier(name)} = {sql_literal(value)}" for name, value in partition.items())
+    values = (f"{identifier(name)} = {sql_literal(value)}" for name, value in partition.items())
     return f"PARTITION ({', '.join(values)})"

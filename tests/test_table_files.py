@@ -74,3 +74,10 @@ def test_misfits_are_set_aside_and_counted(spark, store, tmp_path):
         ("name", 4, 2, 0),
         ("raw", 4, 1, 2),
     }
+
+
+def test_column_names_may_hold_dots_blanks_and_backticks(spark, store, tmp_path):
+    rows = spark.sql("SELECT 1L AS `order.id`, 'x' AS `sold to`, X'0A' AS `raw``.bytes`")
+    export = export_table(rows, str(tmp_path), "orders")
+    loaded = load_files(store, "orders", export.files, export.schema, "replace")
+    assert (loaded.dtypes, loaded.collect()) == (rows.dtypes, rows.collect())
