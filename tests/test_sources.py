@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import random
 from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetscope.history.tables import History
 from fleetscope.loading.live_tables import copy_live_table
 from fleetscope.operators.rows import stack
+from fleetscope.sources import quoted
 from fleetscope.sources.delimited import read_delimited, read_lines, write_lines
 from fleetscope.sources.inputs import Selection
 from fleetscope.sources.live import Fleet, LiveDatabase, poll
 from fleetscope.sources.quoted import file_lines, quoted_records
 from fleetscope.sources.schemas import ints, record, strings
 from fleetscope.sources.side_files import attach_large_objects
+from fleetscope.sources.trees import ScannedTree, TaskTree
 from tests.audit_model import cut_records
-from tests.support import at, final_plan, settings, tuples
+from tests.support import at, checkpoint_sizes, final_plan, settings, tuples
 
 
 def test_quotes_outrank_separators_and_line_ends(spark, tmp_path):
@@ -40,6 +45,46 @@ def test_records_and_their_byte_offsets_do_not_depend_on_the_splits(spark, tmp_p
         assert tuples(records.withColumn("path", F.substring_index("path", "/", -1))) == expected
 
 
+def test_files_of_one_split_add_nothing_to_the_broadcast_subtotals(spark, tmp_path, monkeypatch):
+    for name in "abc":
+        (tmp_path / name).write_text("1\n2\n")
+    sizes = checkpoint_sizes(monkeypatch, quoted)
+    records = quoted_records(file_lines(spark, str(tmp_path)))
+    assert tuples(records, "file_offset", "record_text") == {(0, "1"): 3, (2, "2"): 3}
+    assert sizes == [6, 0]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 2**20])
+def test_tasks_read_a_tree_as_sparks_readers_do(spark, tmp_path, split_bytes):
+    # The contents are made up for this test; one is invalid UTF-8 on purpose.
+    contents = {
+        "top": 'a,"é\n\nb"\r\n\n"open\nno line end'.encode(),
+        "a b/%2F+/é/deep": b"x" * 40 + b"\n\xff\xfe\nlast\n",
+        "_label=1/marked": "\ufeffa\n\ufeffb\n".encode(),
+        "a b/mark_only": "\ufeff".encode(),
+        "a b/empty": b"",
+        "a b/packed.gz": gzip.compress(b"line\n" * 20),
+        "a b/packed.bz2": bz2.compress(b"line\n" * 20),
+        "_temporary/unfinished": b"x",
+        "a b/.hidden": b"x",
+        "a b/copy._COPYING_": b"x",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+
+    def found_in(tree):
+        records = quoted_records(tree.lines(lambda files: files))
+        records = records.withColumn("record_text", F.col("record_text").cast("binary"))
+        parts = (tree.files.select("path"), records, tree.contents(lambda files: files))
+        name = F.substring_index("path", "/", -1)
+        return [tuples(rows.withColumn("path", name)) for rows in parts]
+
+    found = found_in(TaskTree(spark, LocalFileSystem(), str(tmp_path), split_bytes))
+    assert found == found_in(ScannedTree(spark, str(tmp_path)))
+    assert [rows.total() for rows in found] == [7, 48, 6]
+
+
 def test_exported_lines_are_ordered_and_read_back_unchanged(spark, tmp_path):
     rows = [("b\t%", 1, ' "x"\t#\r '), ("a", 2, ""), ("a", 1, "z"), ("", 1, "é")]
     lines = spark.createDataFrame(rows, "name string, position int, line string")
