@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.catalog.objects import ORDER_SIGNS
 from fleetscope.functions.columns import translate_code
-from fleetscope.operators.joins import lookup
-from fleetscope.operators.ranking import first_per_group
 from fleetscope.sources.schemas import CATALOG_TABLE
 
 ALLOWS_DUPLICATES = "D"
@@ -26,15 +24,18 @@ def redundant_indexes(tables: DataFrame) -> DataFrame:
     leading = F.transform("columns", lambda _, at: F.slice("columns", 1, at + 1))
     offers = indexes.select(
         *CATALOG_TABLE,
+        "name",
         "is_optional",
-        F.col("name").alias("covering"),
-        width.alias("covering_columns"),
+        width.alias("width"),
         F.explode(leading).alias("columns"),
     )
-    key = [*CATALOG_TABLE, "columns"]
-    order = [F.desc("covering_columns"), "is_optional", "covering"]
-    best = first_per_group(offers, key, order).drop("is_optional")
-    covered = lookup(indexes.where("is_optional").distinct(), best, key)
+    # An index is itself among the offers for its columns, so it meets the best without a join.
+    # Spark would broadcast a side of that join, as it underestimates what lists unpack to.
+    rivals = Window.partitionBy(*CATALOG_TABLE, "columns")
+    rivals = rivals.orderBy(F.desc("width"), "is_optional", "name")
+    best = {"covering": F.first("name"), "covering_columns": F.first("width")}
+    ranked = offers.withColumns({label: value.over(rivals) for label, value in best.items()})
+    covered = ranked.where(F.col("is_optional") & (F.col("width") == width)).distinct()
     return covered.where(F.col("name") != F.col("covering")).select(
         *CATALOG_TABLE,
         "name.*",

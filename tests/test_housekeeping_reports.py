@@ -6,8 +6,9 @@ from collections import Counter
 
 from fleetscope.catalog.redundancy import redundant_indexes
 from fleetscope.functions.times import MICROS_PER_MINUTE as MINUTE
+from fleetscope.sources.inputs import read_input
 from fleetscope.trends.silences import last_use, poll_coverage
-from tests.support import at, frame, tuples
+from tests.support import at, final_plan, frame, tuples, write_parquet
 
 
 def index(name, rule, columns, first_colseq=1):
@@ -43,6 +44,18 @@ def test_an_index_is_redundant_only_beside_one_that_stays(spark):
     )
 
 
+def test_redundant_indexes_are_found_without_broadcasting_the_catalog(spark, tmp_path):
+    table = {"hostname": "h", "tabschema": None, "tabname": "T"}
+    listed = [index("short", "D", "+a"), index("short", "D", "+a"), index("wide", "D", "+a +b")]
+    rows = [{**table, "indexes": [one]} for one in listed]
+    write_parquet(tmp_path / "catalog_tables.parquet", "catalog_tables", rows)
+    found = redundant_indexes(read_input(spark, str(tmp_path), "catalog_tables"))
+    assert tuples(found, "indname", "covering_indname") == {("short", "wide"): 1}
+    plan = final_plan(found)
+    assert "Broadcast" not in plan
+    assert plan.count("FileScan") == 1 and plan.count("- Exchange ") == 1
+
+
 def test_a_restart_alone_is_no_use_of_a_table(spark):
     reads = {"restarted": [5, 9, 0, 0], "used_again": [5, 5, 2, 2], "idle": [7, 7, None, 7]}
     rows = [
